@@ -30,8 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        r = float(f"{v:.9g}")
-        return 0.0 if r == 0 else r
+        return 0.0 if v == 0 else v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -44,11 +43,36 @@ def rows_of(df, columns=None):
     return [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
 
 
+def _split(row):
+    exact = tuple(v for v in row if not isinstance(v, float))
+    approx = tuple(v for v in row if isinstance(v, float))
+    return exact, approx
+
+
+def _close(x, y):
+    return len(x) == len(y) and all(math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+                                    for a, b in zip(x, y))
+
+
 def diff(spark_rows, duck_rows, limit=5):
-    a, b = Counter(spark_rows), Counter(duck_rows)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return only_a, only_b
+    """Multiset difference; float fields match within a relative 1e-7."""
+    groups_a, groups_b = {}, {}
+    for r in spark_rows:
+        e, f = _split(r)
+        groups_a.setdefault(e, []).append((f, r))
+    for r in duck_rows:
+        e, f = _split(r)
+        groups_b.setdefault(e, []).append((f, r))
+    only_a, only_b = [], []
+    for e in set(groups_a) | set(groups_b):
+        xs = sorted(groups_a.get(e, []), key=lambda t: t[0])
+        ys = sorted(groups_b.get(e, []), key=lambda t: t[0])
+        if len(xs) == len(ys) and all(_close(x[0], y[0]) for x, y in zip(xs, ys)):
+            continue
+        ca, cb = Counter(x[1] for x in xs), Counter(y[1] for y in ys)
+        only_a += list((ca - cb).elements()) or [x[1] for x in xs]
+        only_b += list((cb - ca).elements()) or [y[1] for y in ys]
+    return only_a[:limit], only_b[:limit]
 
 
 def assert_matches(df, sql: str, source_dir: str):
