@@ -8,11 +8,17 @@ what they stored.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as _F
 
 from visitcast.operators import models as M
 from visitcast.operators import quality as Q
+from visitcast.plans import loads as L
 from visitcast.plans import reports as R
+from visitcast.plans import warehouse as WH
+from visitcast.plans.workspace import new_warehouse
 from visitcast.sources import archive as A
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
@@ -66,7 +72,8 @@ def visitors_conformed(spark: SparkSession, source_dir: str) -> DataFrame:
 # Feeds ---------------------------------------------------------------------
 
 def payload_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return VF.payload_gate(Sources(spark, source_dir).visitor_pages)
+    """Verdict per fetch; unusable fetches' pages are quarantined."""
+    return L.gate_pages(new_warehouse(spark, "gate"), Sources(spark, source_dir).visitor_pages)
 
 
 def visitor_pages_parse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +95,9 @@ def weather_last_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_bulk_load_validated(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.parse_archive_lines(Sources(spark, source_dir).archive_lines)
+    """Clean lines replace the visitor table; the others are quarantined."""
+    return L.bulk_load_validated(new_warehouse(spark, "bulk"),
+                                 Sources(spark, source_dir).archive_lines)
 
 
 # Diagnostics ---------------------------------------------------------------
@@ -245,3 +254,90 @@ def course_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gap_fill_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.gap_fill_weather(WF.type_items(Sources(spark, source_dir).weather_items))
+
+
+# Jobs that write ------------------------------------------------------------
+#
+# Each runs in a new warehouse under the session's shared directory, seeded
+# from the input folder, and returns what it stored.  Run days default to the
+# most recent day the feed can serve.
+
+def _seeded(spark: SparkSession, source_dir: str, label: str):
+    s = Sources(spark, source_dir)
+    return s, WH.seed_warehouse(new_warehouse(spark, label), s)
+
+
+def latest_visitor_day(pages: DataFrame) -> _dt.date:
+    """The most recent requested day with a usable fetch."""
+    row = VF.payload_gate(pages).where(_F.col("verdict") == VF.OK) \
+        .agg(_F.max("start_ymd").alias("d")).collect()[0]
+    if row["d"] is None:
+        raise L.NoUsableData("no usable visitor fetch at all")
+    return _dt.datetime.strptime(row["d"], "%Y%m%d").date()
+
+
+def latest_weather_day(requests: DataFrame, items: DataFrame) -> _dt.date:
+    """The most recent run day with a successful call that has items."""
+    row = WF.request_outcomes(requests, items).where(_F.col("outcome") == WF.OK) \
+        .agg(_F.max("run_date").alias("d")).collect()[0]
+    if row["d"] is None:
+        raise L.NoUsableData("no successful forecast call at all")
+    return row["d"]
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, wh = _seeded(spark, source_dir, "refresh")
+    return WH.refresh_warehouse(wh)
+
+
+def ingest_visitors_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "visitors")
+    return L.ingest_visitors_daily(wh, s.visitor_pages, latest_visitor_day(s.visitor_pages))
+
+
+def ingest_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "weather")
+    day = latest_weather_day(s.weather_requests, s.weather_items)
+    return L.ingest_weather_daily(wh, s.weather_requests, s.weather_items, day)
+
+
+def weather_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "append")
+    day = latest_weather_day(s.weather_requests, s.weather_items)
+    L.append_weather(wh, L.weather_batch(s.weather_requests, s.weather_items, day))
+    return WH.read_weather(wh)
+
+
+def recover_visitors_from_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strict recovery; fails (writing nothing) when the archive holds a
+    rejected line."""
+    s, wh = _seeded(spark, source_dir, "recover")
+    return L.recover_visitors_from_archive(wh, s.archive_lines)
+
+
+def reload_seeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "seeds")
+    return L.reload_seeds(wh, {n: getattr(s, n) for n in WH.LOOKUPS})
+
+
+def backfill_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill the 30 run days ending at the latest usable visitor day."""
+    s, wh = _seeded(spark, source_dir, "backfill")
+    last = latest_visitor_day(s.visitor_pages)
+    return L.backfill(wh, s.visitor_pages, s.weather_requests, s.weather_items,
+                      last - _dt.timedelta(days=29), last)
+
+
+def archive_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, "archive")
+    return L.archive_roundtrip(wh, Sources(spark, source_dir).tourism)
+
+
+def dedupe_tourism(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.write_clean_copy(new_warehouse(spark, "clean"), Sources(spark, source_dir).tourism,
+                              "tourism")
+
+
+def dedupe_weather_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.write_clean_copy(new_warehouse(spark, "clean"),
+                              Sources(spark, source_dir).weather_info, "weather_info")

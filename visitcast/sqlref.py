@@ -13,8 +13,9 @@ _ROOT = Path(__file__).parent
 
 def reference_sql() -> dict[str, str]:
     """All reference SQL of the package, by query name."""
-    from visitcast.plans import reports_reference
+    from visitcast.plans import jobs_reference, reports_reference
 
     out = {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
     out.update(reports_reference.REFERENCE_SQL)
+    out.update(jobs_reference.REFERENCE_SQL)
     return out
