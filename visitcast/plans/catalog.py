@@ -17,12 +17,14 @@ from visitcast.operators import models as M
 from visitcast.operators import quality as Q
 from visitcast.plans import loads as L
 from visitcast.plans import reports as R
+from visitcast.plans import stats as ST
 from visitcast.plans import warehouse as WH
 from visitcast.plans.workspace import new_warehouse
 from visitcast.sources import archive as A
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
 from visitcast.sources.tables import Sources
+from visitcast.streaming import feeds as SF
 
 
 def _geo(s: Sources) -> M.Geography:
@@ -341,3 +343,67 @@ def dedupe_tourism(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_weather_info(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.write_clean_copy(new_warehouse(spark, "clean"),
                               Sources(spark, source_dir).weather_info, "weather_info")
+
+
+# Statistics -------------------------------------------------------------------
+
+def approx_distinct_spots_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return ST.approx_distinct_spots_per_day(s.weather_requests, s.weather_items)
+
+
+def approx_visitor_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.approx_visitor_quantiles(_summary(Sources(spark, source_dir)))
+
+
+def approx_temperature_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.approx_temperature_percentiles(WF.type_items(Sources(spark, source_dir).weather_items))
+
+
+def visitor_weather_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.visitor_weather_regression(_summary(Sources(spark, source_dir)))
+
+
+def district_weather_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.district_weather_clusters(_summary(Sources(spark, source_dir)))
+
+
+def visitor_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.visitor_forecast_model(_summary(Sources(spark, source_dir)))
+
+
+# Streaming ----------------------------------------------------------------------
+
+def _stream_layout(spark: SparkSession, label: str) -> SF.StreamLayout:
+    return SF.StreamLayout(new_warehouse(spark, label).root)
+
+
+def stream_weather_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark, "stream-weather")
+    SF.run_to_end(SF.start_weather_stream(spark, source_dir, layout))
+    return SF.read_weather_last_items(spark, layout)
+
+
+def stream_feed_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark, "stream-health")
+    SF.run_to_end(SF.start_weather_stream(spark, source_dir, layout))
+    return SF.read_feed_health(spark, layout)
+
+
+def stream_visitor_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark, "stream-visitors")
+    SF.run_to_end(SF.start_visitor_stream(spark, source_dir, layout))
+    return SF.read_visitor_rows(spark, layout)
+
+
+def stream_daily_visitor_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark, "stream-totals")
+    SF.run_to_end(SF.start_visitor_stream(spark, source_dir, layout))
+    return SF.read_visitor_totals(spark, layout)
+
+
+def refresh_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "arrival")
+    for q in SF.refresh_on_arrival(spark, source_dir, wh):
+        SF.run_to_end(q)
+    return WH.read_by_city_total(wh)

@@ -212,13 +212,16 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return multiset_diff(a, b, a.columns).limit(1).count() == 0
 
 
-def refresh_warehouse(wh: Warehouse) -> DataFrame:
+def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
+                      extra_weather: DataFrame | None = None) -> DataFrame:
     """The transform run, in order: spot dimension, incremental fact,
     by_city, by_city_total, each reading the stored result before it.
 
     Work follows change: an unchanged dimension is not rewritten, and when
     the dimension is unchanged only the days the fact load added are
     recomputed in the marts; a run with unchanged inputs writes nothing.
+    ``extra_visitors`` and ``extra_weather`` are rows kept outside the raw
+    tables (streamed loads) that count as part of them.
     """
     lookups = {n: wh.read(n) for n in LOOKUPS}
     geo_new = M.Geography(lookups["tourist_spot"], lookups["signgu"], lookups["korea_dept"])
@@ -228,7 +231,12 @@ def refresh_warehouse(wh: Warehouse) -> DataFrame:
         wh.replace(geo_new.dim(), DIM)
     geo = M.Geography(lookups["tourist_spot"], lookups["signgu"], lookups["korea_dept"],
                       dim=read_dim(wh))
-    batch = M.fact_tour_weather(read_weather(wh), read_tourism(wh), geo)
+    weather, visitors = read_weather(wh), read_tourism(wh)
+    if extra_weather is not None:
+        weather = weather.unionByName(extra_weather)
+    if extra_visitors is not None:
+        visitors = visitors.unionByName(extra_visitors)
+    batch = M.fact_tour_weather(weather, visitors, geo)
     added = FactTable(wh).update(batch)
     if dim_changed or wh.current(BY_CITY) is None:
         rebuild_marts(wh, geo)
