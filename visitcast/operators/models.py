@@ -47,6 +47,13 @@ class Geography:
         self.small_dim = n["tourist_spot"] * max(1, n["korea_dept"]) <= max_rows
         self._dim = dim
 
+    def with_dim(self, dim: DataFrame | None) -> "Geography":
+        """The same lookups and checked sizes, with a stored dimension."""
+        other = object.__new__(Geography)
+        other.__dict__.update(self.__dict__)
+        other._dim = dim
+        return other
+
     def districts(self) -> DataFrame:
         return broadcast_when(stg_district(self.signgu), self.small_districts)
 

@@ -159,7 +159,7 @@ def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 def reload_seeds(wh: Warehouse, seeds: dict[str, DataFrame], refresh: bool = True) -> DataFrame:
     """Replace the three lookup tables in full, then refresh the warehouse.
     Returns the stored row count of each."""
-    counts = W.load_lookups(wh, seeds)
+    counts = W.load_lookups(wh, seeds, count=True)
     if refresh:
         W.refresh_warehouse(wh)
     return wh.spark.createDataFrame([(k, int(v)) for k, v in counts.items()],

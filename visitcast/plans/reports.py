@@ -226,25 +226,30 @@ def course_weather_summary(requests: DataFrame, typed_items: DataFrame) -> DataF
 
 def gap_fill_weather(typed_items: DataFrame) -> DataFrame:
     """Fill missing temperatures by linear interpolation in time within one
-    call and spot; rows sharing a time contribute their mean."""
+    call and spot; rows sharing a time contribute their mean.
+
+    All windows share the (call, spot) clustering, so the items are
+    shuffled once and never joined back."""
     key = ["request_id", "spotName"]
-    points = typed_items.where(F.col("tm").isNotNull()).groupBy(*key, "tm").agg(
-        F.avg("th3").alias("v"))
     # Seconds on the wall clock, with no time-zone conversion.
     t = (F.unix_date(F.to_date("tm")).cast("long") * 86400 + F.hour("tm") * 3600 +
          F.minute("tm") * 60 + F.second("tm"))
-    p = points.withColumn("t", t).withColumn("pt", F.when(F.col("v").isNotNull(), F.struct("t", "v")))
-    before = Window.partitionBy(*key).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*key).orderBy("t").rowsBetween(1, Window.unboundedFollowing)
-    p = p.withColumn("lo", F.last("pt", ignorenulls=True).over(before)) \
-        .withColumn("hi", F.first("pt", ignorenulls=True).over(after))
-    interp = (F.col("lo.v") + (F.col("hi.v") - F.col("lo.v")) *
-              (F.col("t") - F.col("lo.t")) / (F.col("hi.t") - F.col("lo.t")))
-    est = (F.when(F.col("v").isNotNull(), F.col("v"))
-           .when(F.col("lo").isNotNull() & F.col("hi").isNotNull(), interp)
-           .otherwise(F.coalesce(F.col("lo.v"), F.col("hi.v"))))
-    fills = p.select(*key, "tm", est.alias("_est"))
-    j = typed_items.join(fills, key + ["tm"], "left")
-    filled = F.coalesce(F.col("th3"), F.col("_est"))
-    return j.select("request_id", "item_no", "spotName", "tm", filled.alias("th3_filled"),
+    same_time = Window.partitionBy(*key, "tm")
+    line = Window.partitionBy(*key).orderBy("_t")
+    before = line.rangeBetween(Window.unboundedPreceding, -1)
+    after = line.rangeBetween(1, Window.unboundedFollowing)
+    x = typed_items.repartition(*key).withColumn("_t", t) \
+        .withColumn("_v", F.avg("th3").over(same_time)) \
+        .withColumn("_pt", F.when(F.col("_v").isNotNull(), F.struct(F.col("_t").alias("t"),
+                                                                      F.col("_v").alias("v"))))
+    x = x.withColumn("_lo", F.last("_pt", ignorenulls=True).over(before)) \
+        .withColumn("_hi", F.first("_pt", ignorenulls=True).over(after))
+    interp = (F.col("_lo.v") + (F.col("_hi.v") - F.col("_lo.v")) *
+              (F.col("_t") - F.col("_lo.t")) / (F.col("_hi.t") - F.col("_lo.t")))
+    est = (F.when(F.col("tm").isNull(), F.lit(None))
+           .when(F.col("_v").isNotNull(), F.col("_v"))
+           .when(F.col("_lo").isNotNull() & F.col("_hi").isNotNull(), interp)
+           .otherwise(F.coalesce(F.col("_lo.v"), F.col("_hi.v"))))
+    filled = F.coalesce(F.col("th3"), est)
+    return x.select("request_id", "item_no", "spotName", "tm", filled.alias("th3_filled"),
                     (F.col("th3").isNull() & filled.isNotNull()).alias("filled"))

@@ -19,7 +19,7 @@ from visitcast import schemas
 from visitcast.operators import models as M
 from visitcast.operators.incremental import (delete_insert, new_days_only,
                                              require_same_schema)
-from visitcast.sources.tables import Warehouse
+from visitcast.sources.tables import Warehouse, rebalance
 
 DIM, FACT, BY_CITY, BY_CITY_TOTAL = ("dim_tourist_spot", "fact_tour_weather", "by_city",
                                      "by_city_total")
@@ -80,7 +80,7 @@ class FactTable:
 
     def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
         path = self.wh.path(f"_staging/{self.name}-{uuid.uuid4().hex[:12]}")
-        rows.select(*schemas.FACT_COLUMNS).write.partitionBy("baseYmd").parquet(path)
+        rebalance(rows.select(*schemas.FACT_COLUMNS), "baseYmd").write.partitionBy("baseYmd").parquet(path)
         staged = self.spark.read.schema(schemas.FACT_TOUR_WEATHER).parquet(path) \
             .select(*schemas.FACT_COLUMNS)
         return path, staged
@@ -141,13 +141,15 @@ def _read_versioned(wh: Warehouse, name: str, columns: list[str]) -> DataFrame |
     return None if df is None else df.select(*columns)
 
 
-def load_lookups(wh: Warehouse, lookups: dict[str, DataFrame]) -> dict[str, int]:
-    """Replace each lookup table in full with its source rows."""
+def load_lookups(wh: Warehouse, lookups: dict[str, DataFrame], count: bool = False) -> dict[str, int]:
+    """Replace each lookup table in full with its source rows; optionally
+    count what is now stored."""
     counts = {}
     for name in LOOKUPS:
         if name in lookups:
             wh.replace(lookups[name], name)
-            counts[name] = wh.read(name).count()
+            if count:
+                counts[name] = wh.read(name).count()
     return counts
 
 
@@ -192,7 +194,7 @@ def refresh_marts_for_days(wh: Warehouse, days: list, geo: M.Geography | None =
     fact = FactTable(wh).read_or_empty().where(F.col("baseYmd").isin(days))
     by_city = M.mart_by_city(fact, geo)
     spath = wh.path(f"_staging/{BY_CITY}-{uuid.uuid4().hex[:12]}")
-    by_city.write.partitionBy("baseYmd").parquet(spath)
+    rebalance(by_city, "baseYmd").write.partitionBy("baseYmd").parquet(spath)
     staged = wh.spark.read.parquet(spath).select(*schemas.BY_CITY_COLUMNS)
     wh.overwrite_days(staged, cur_city)
     wh.overwrite_days(M.mart_by_city_total(staged), cur_total)
@@ -229,8 +231,7 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     dim_changed = old_dim is None or not _same_rows(geo_new.dim(), old_dim)
     if dim_changed:
         wh.replace(geo_new.dim(), DIM)
-    geo = M.Geography(lookups["tourist_spot"], lookups["signgu"], lookups["korea_dept"],
-                      dim=read_dim(wh))
+    geo = geo_new.with_dim(read_dim(wh))
     weather, visitors = read_weather(wh), read_tourism(wh)
     if extra_weather is not None:
         weather = weather.unionByName(extra_weather)

@@ -71,6 +71,17 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def rebalance(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    Adaptive execution keeps each partition value's rows together in as few
+    files as possible, but splits a value that is too large for one task and
+    merges small ones, so a hot day neither lands in one task nor leaves
+    thousands of tiny files.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def new_version_name() -> str:
     """Sortable, unique version folder name."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -100,6 +111,8 @@ class Warehouse:
         """Write ``df`` as the new version of ``name``; readers switch to it
         only once the write has committed."""
         target = f"{self.path(name)}/{new_version_name()}"
+        if partition_by:
+            df = rebalance(df, *partition_by)
         w = df.write.mode("errorifexists").format(fmt).options(**options)
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -132,6 +145,8 @@ class Warehouse:
         return r.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        if partition_by:
+            df = rebalance(df, *partition_by)
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -139,5 +154,5 @@ class Warehouse:
 
     def overwrite_days(self, df: DataFrame, path: str, day_col: str = "baseYmd") -> None:
         """Rewrite exactly the day partitions present in ``df``."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalance(df, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(day_col).parquet(path))

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitcast import schemas
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
+from visitcast.sources.tables import rebalance
 
 # Request-id buckets of the forecast outputs: a batch rewrites only the
 # buckets its calls fall in.
@@ -52,12 +53,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _land(df: DataFrame, path: str, epoch: int, partition: str) -> None:
-    (df.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite")
+    (rebalance(df.withColumn("_epoch", F.lit(epoch)), partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch", partition).parquet(path))
 
 
 def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalance(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
