@@ -407,3 +407,10 @@ def refresh_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     for q in SF.refresh_on_arrival(spark, source_dir, wh):
         SF.run_to_end(q)
     return WH.read_by_city_total(wh)
+
+
+def district_weather_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per district: how visitors respond to temperature, wind and rain, the
+    wet/dry visitor ratio and the weekend lift (the features the district
+    clusters are built on)."""
+    return ST.district_weather_profile(_summary(Sources(spark, source_dir)))

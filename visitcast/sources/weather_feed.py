@@ -8,7 +8,7 @@ gathers in one task).
 
 from pyspark.sql import DataFrame, functions as F
 
-from visitcast.functions import parse_tm, to_double, to_int
+from visitcast.functions import last_item, parse_tm, payload_items, to_double, to_int
 from visitcast.schemas import WEATHER_COLUMNS
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
@@ -51,3 +51,29 @@ def last_items(requests: DataFrame, items: DataFrame) -> DataFrame:
     typed = type_items(last.select("request_id", F.lit(None).cast("int").alias("course_id"),
                                    F.lit(None).cast("int").alias("item_no"), "it.*"))
     return ok.join(typed, "request_id").select("request_id", "run_date", *WEATHER_COLUMNS)
+
+
+# Fields of one forecast item as the API sends them (all text).
+ITEM_FIELDS = ["tm", "thema", "courseAreaId", "spotName", "spotAreaName", "th3", "ws", "sky",
+               "rhm", "pop"]
+_ITEM = "STRUCT<" + ", ".join(f"{f}: STRING" for f in ITEM_FIELDS) + ">"
+
+
+def response_items(responses: DataFrame) -> DataFrame:
+    """Explode raw forecast responses (one row per call with its JSON body)
+    into items with their 1-based position."""
+    return responses.select("course_id", "run_date", "http_status",
+                            F.posexplode(payload_items("body", _ITEM)).alias("pos", "it")) \
+        .select("course_id", "run_date", (F.col("pos") + 1).alias("item_no"), "it.*")
+
+
+def last_items_of_responses(responses: DataFrame) -> DataFrame:
+    """The last item by position of every successful response, typed; calls
+    that failed or returned no items give nothing."""
+    last = responses.where(F.col("http_status") == 200) \
+        .select("course_id", "run_date", last_item(payload_items("body", _ITEM)).alias("it")) \
+        .where(F.col("it").isNotNull()).select("course_id", "run_date", "it.*")
+    return last.select(
+        "course_id", "run_date", parse_tm("tm").alias("tm"), "thema", "courseAreaId", "spotName",
+        "spotAreaName", to_double("th3").alias("th3"), to_double("ws").alias("ws"),
+        to_int("sky").alias("sky"), to_int("rhm").alias("rhm"), to_int("pop").alias("pop"))
