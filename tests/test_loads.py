@@ -28,6 +28,16 @@ def test_seed_csv_with_byte_order_mark_keeps_codes_as_text(spark, scratch):
     assert counts == {"signgu": 3}
 
 
+def test_catalogue_with_problems_blocks_a_validated_reload(spark, scratch):
+    import pytest
+    s = Sources(spark, data_dir("sf0.01"))
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(L.CatalogueProblems):
+        L.reload_seeds(wh, {"signgu": s.signgu, "tourist_spot": s.tourist_spot}, refresh=False,
+                       validate=True)
+    assert wh.read("tourist_spot") is None and wh.read("signgu") is None
+
+
 def test_backfill_reports_each_day_and_loads_what_daily_runs_would(spark, scratch):
     s = Sources(spark, data_dir("sf0.01"))
     wh = WH.seed_warehouse(Warehouse(spark, scratch), s)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitcast import schemas
 from visitcast.functions import day_key, parse_day
-from visitcast.operators.quality import dedupe
+from visitcast.operators.quality import dedupe, validate_spot_catalogue
 from visitcast.plans import warehouse as W
 from visitcast.sources import archive as A
 from visitcast.sources import visitor_feed as VF
@@ -34,6 +34,10 @@ class RejectedArchive(RuntimeError):
     """A strict archive load met a line it may not load."""
 
 
+class CatalogueProblems(RuntimeError):
+    """A spot catalogue failed validation, so it was not loaded."""
+
+
 # Visitors -----------------------------------------------------------------
 
 def visitor_rows_for_day(pages: DataFrame, run_day: datetime.date) -> DataFrame:
@@ -156,9 +160,20 @@ def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         header="true", encoding="UTF-8", mode="FAILFAST").csv(path)
 
 
-def reload_seeds(wh: Warehouse, seeds: dict[str, DataFrame], refresh: bool = True) -> DataFrame:
+def reload_seeds(wh: Warehouse, seeds: dict[str, DataFrame], refresh: bool = True,
+                 validate: bool = False) -> DataFrame:
     """Replace the three lookup tables in full, then refresh the warehouse.
-    Returns the stored row count of each."""
+    Returns the stored row count of each.
+
+    With ``validate``, a spot catalogue with any problem (unknown or missing
+    district code, repeated course stop, missing coordinates) blocks the
+    reload before anything is written."""
+    if validate and "tourist_spot" in seeds:
+        districts = seeds["signgu"] if "signgu" in seeds else wh.read("signgu")
+        problems = validate_spot_catalogue(seeds["tourist_spot"], districts)
+        first = problems.limit(1).collect()
+        if first:
+            raise CatalogueProblems(f"spot catalogue not loaded: {first[0].asDict()}")
     counts = W.load_lookups(wh, seeds, count=True)
     if refresh:
         W.refresh_warehouse(wh)
