@@ -19,7 +19,7 @@ from visitcast import schemas
 from visitcast.operators import models as M
 from visitcast.operators.incremental import (delete_insert, new_days_only,
                                              require_same_schema)
-from visitcast.sources.tables import Warehouse, rebalance
+from visitcast.sources.tables import Warehouse
 
 DIM, FACT, BY_CITY, BY_CITY_TOTAL = ("dim_tourist_spot", "fact_tour_weather", "by_city",
                                      "by_city_total")
@@ -79,8 +79,10 @@ class FactTable:
             F.broadcast(self.days_in_progress()), "baseYmd", "left_anti")
 
     def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        # The staged copy pins the rows of this load (its inputs may change
+        # while it runs) and keeps the write from reading its own target.
         path = self.wh.path(f"_staging/{self.name}-{uuid.uuid4().hex[:12]}")
-        rebalance(rows.select(*schemas.FACT_COLUMNS), "baseYmd").write.partitionBy("baseYmd").parquet(path)
+        rows.select(*schemas.FACT_COLUMNS).write.parquet(path)
         staged = self.spark.read.schema(schemas.FACT_TOUR_WEATHER).parquet(path) \
             .select(*schemas.FACT_COLUMNS)
         return path, staged
@@ -194,7 +196,7 @@ def refresh_marts_for_days(wh: Warehouse, days: list, geo: M.Geography | None =
     fact = FactTable(wh).read_or_empty().where(F.col("baseYmd").isin(days))
     by_city = M.mart_by_city(fact, geo)
     spath = wh.path(f"_staging/{BY_CITY}-{uuid.uuid4().hex[:12]}")
-    rebalance(by_city, "baseYmd").write.partitionBy("baseYmd").parquet(spath)
+    by_city.write.parquet(spath)
     staged = wh.spark.read.parquet(spath).select(*schemas.BY_CITY_COLUMNS)
     wh.overwrite_days(staged, cur_city)
     wh.overwrite_days(M.mart_by_city_total(staged), cur_total)
