@@ -60,6 +60,8 @@ def unmatched_weather_spots(weather_info: DataFrame, tourist_spot: DataFrame) ->
 
 
 def unknown_visitor_codes(tourism: DataFrame, signgu: DataFrame) -> DataFrame:
+    """Five-character visitor codes that the district lookup lacks (their rows
+    never reach the fact): rows, visitors and first/last day per code."""
     codes = signgu.select(F.col("signgu_code").alias("code5"))
     return tourism.withColumn("code5", district_code("signguCode")) \
         .join(broadcast_if_small(codes), "code5", "left_anti") \
@@ -70,6 +72,9 @@ def unknown_visitor_codes(tourism: DataFrame, signgu: DataFrame) -> DataFrame:
 
 
 def district_name_collisions(signgu: DataFrame) -> DataFrame:
+    """District names that are ambiguous: several codes for one name, or one
+    name in several provinces; also how many (province, name) pairs carry
+    two or more codes."""
     pairs = signgu.groupBy("sido_name", "signgu_name").agg(
         F.count_distinct("signgu_code").alias("n"))
     multi = pairs.groupBy("signgu_name").agg(
@@ -84,6 +89,8 @@ def district_name_collisions(signgu: DataFrame) -> DataFrame:
 
 
 def district_code_aliases(signgu: DataFrame) -> DataFrame:
+    """Every code of each (province, district) name pair, sorted, so old and
+    new codes of one district can be conformed."""
     return signgu.groupBy(F.col("sido_name").alias("cityNm"),
                           F.col("signgu_name").alias("signguNm")) \
         .agg(F.sort_array(F.collect_set("signgu_code")).alias("codes")) \
@@ -91,6 +98,8 @@ def district_code_aliases(signgu: DataFrame) -> DataFrame:
 
 
 def spot_name_fanout(dim: DataFrame) -> DataFrame:
+    """Spot names with several dimension rows: their row count, distinct
+    districts and the weight (rows squared) one reading gets in the marts."""
     return dim.groupBy("spotName").agg(
         F.count(F.lit(1)).alias("dim_rows"),
         F.count_distinct("cityNm", "signguNm").alias("districts")) \
@@ -116,6 +125,7 @@ def late_arrivals(parsed: DataFrame, pages: DataFrame, tourism: DataFrame) -> Da
 
 
 def feed_coverage_gaps(tourism: DataFrame, weather_info: DataFrame) -> DataFrame:
+    """Days on which only one feed has rows, so no fact rows can exist yet."""
     v = tourism.where(F.col("baseYmd").isNotNull()).groupBy(F.col("baseYmd").alias("day")) \
         .agg(F.count(F.lit(1)).alias("v_rows"))
     w = weather_info.groupBy(F.to_date("tm").alias("day")).agg(F.count(F.lit(1)).alias("w_rows")) \
@@ -127,6 +137,8 @@ def feed_coverage_gaps(tourism: DataFrame, weather_info: DataFrame) -> DataFrame
 
 
 def course_failure_rate(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Forecast API reliability per course: calls, failed and empty calls,
+    failure rate and calls fetched two or more days late."""
     r = outcomes.join(requests.select("request_id", "fetched_at"), "request_id")
     return r.groupBy("course_id").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -152,6 +164,8 @@ def unordered_item_arrays(typed_items: DataFrame) -> DataFrame:
 
 
 def visitor_count_anomalies(conformed: DataFrame) -> DataFrame:
+    """Visitor rows more than three population standard deviations from
+    the mean of their district and class (signed z-score)."""
     v = conformed.where(F.col("touNum").isNotNull())
     stats = v.groupBy("signguCode", "touDivNm").agg(
         F.avg("touNum").alias("_mean"), F.stddev_pop("touNum").alias("_sd"))
@@ -162,6 +176,8 @@ def visitor_count_anomalies(conformed: DataFrame) -> DataFrame:
 
 
 def fact_fanout_by_day(fact: DataFrame, weather_info: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Per fact day: weather and visitor rows of that day, fact rows, and
+    fact rows per weather row (runaway fan-out shows here first)."""
     f = fact.groupBy("baseYmd").agg(F.count(F.lit(1)).alias("fact_rows"))
     w = weather_info.groupBy(F.to_date("tm").alias("baseYmd")).agg(
         F.count(F.lit(1)).alias("weather_rows"))
@@ -201,4 +217,6 @@ def multiset_diff(a: DataFrame, b: DataFrame, columns: list[str],
 
 
 def archive_vs_table_diff(archive_ok: DataFrame, tourism: DataFrame) -> DataFrame:
+    """Visitor rows whose count in the clean archive lines differs from their
+    count in the visitor table."""
     return multiset_diff(archive_ok, tourism, TOURISM_COLUMNS, "archive_count", "table_count")

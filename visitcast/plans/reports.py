@@ -47,6 +47,8 @@ def report_period(summary: DataFrame, first: datetime.date = datetime.date(2021,
 
 
 def report_season(summary: DataFrame) -> DataFrame:
+    """Mean daily visitors, mean temperature and day count per district and
+    season."""
     return summary.groupBy("cityNm", "signguNm", "season").agg(
         F.avg("visitors").alias("visitors"), F.avg("th3").alias("th3"),
         F.count(F.lit(1)).alias("days")).select(
@@ -75,6 +77,8 @@ def _corr(x: str, y: str) -> F.Column:
 
 
 def report_correlation(summary: DataFrame) -> DataFrame:
+    """Pearson correlation of daily visitors with each weather measure per
+    district (NULL below two rows or at zero variance)."""
     return summary.groupBy(*DISTRICT).agg(
         F.count(F.lit(1)).alias("days"),
         *[_corr("visitors", m).alias(f"corr_{m}") for m in WEATHER_MEASURES])
@@ -89,6 +93,8 @@ def weather_sensitivity_ranking(correlation: DataFrame, min_days: int = 10) -> D
 
 
 def weekday_profile(summary: DataFrame) -> DataFrame:
+    """Mean daily visitors per district and weekday, and each weekday's share
+    of the district's overall mean (weekend lift)."""
     overall = summary.groupBy(*DISTRICT).agg(F.avg("visitors").alias("_all"))
     per_day = summary.groupBy(*DISTRICT, "daywkDivNm").agg(
         F.avg("visitors").alias("visitors"), F.count(F.lit(1)).alias("days"))
@@ -99,6 +105,8 @@ def weekday_profile(summary: DataFrame) -> DataFrame:
 
 
 def province_monthly_trend(summary: DataFrame) -> DataFrame:
+    """Monthly visitors per province with the previous calendar month's
+    visitors and the relative change."""
     m = summary.groupBy("cityNm", month_start("baseYmd").alias("month")).agg(
         F.sum("visitors").alias("visitors"))
     prev = m.select(F.col("cityNm").alias("_c"), F.add_months("month", 1).alias("_m"),
@@ -125,6 +133,8 @@ def _monthly_visitors(conformed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def year_over_year_visitors(conformed: DataFrame) -> DataFrame:
+    """Monthly visitors per district against the same month a year earlier;
+    both codes of a district add up, since districts are matched by name."""
     m = _monthly_visitors(conformed, DISTRICT)
     prev = m.select(F.col("cityNm").alias("_c"), F.col("signguNm").alias("_s"),
                     F.add_months("month", 12).alias("_m"), F.col("visitors").alias("last_year"))
@@ -136,6 +146,8 @@ def year_over_year_visitors(conformed: DataFrame) -> DataFrame:
 
 
 def top_districts_per_month(conformed: DataFrame, k: int = 10) -> DataFrame:
+    """The k busiest districts of each month (ties by province, then district
+    name)."""
     m = _monthly_visitors(conformed, DISTRICT)
     w = Window.partitionBy("month").orderBy(F.col("visitors").desc(), "cityNm", "signguNm")
     return m.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
@@ -143,6 +155,8 @@ def top_districts_per_month(conformed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def visitor_class_mix(conformed: DataFrame) -> DataFrame:
+    """Visitors per district code, month and visitor class, with each class's
+    share of the month."""
     m = _monthly_visitors(conformed, ["signguCode", "touDivNm"])
     total = F.sum("visitors").over(Window.partitionBy("signguCode", "month"))
     return m.select("signguCode", "month", "touDivNm", "visitors",
@@ -150,6 +164,8 @@ def visitor_class_mix(conformed: DataFrame) -> DataFrame:
 
 
 def best_travel_days(summary: DataFrame, k: int = 3) -> DataFrame:
+    """Per district, the k least crowded dry days on record (warmer first on
+    ties)."""
     dry = summary.where(F.col("pop").isNotNull() & (F.col("pop") <= DRY_MAX_POP))
     w = Window.partitionBy(*DISTRICT).orderBy(
         F.col("visitors").asc_nulls_last(), F.col("th3").desc_nulls_last(),
@@ -159,6 +175,8 @@ def best_travel_days(summary: DataFrame, k: int = 3) -> DataFrame:
 
 
 def rainy_day_effect(summary: DataFrame) -> DataFrame:
+    """Mean daily visitors on dry versus wet days per district, with day counts
+    and the wet/dry ratio."""
     is_dry = F.col("pop") <= DRY_MAX_POP
     is_wet = F.col("pop") >= WET_MIN_POP
     g = summary.groupBy(*DISTRICT).agg(
@@ -172,6 +190,8 @@ def rainy_day_effect(summary: DataFrame) -> DataFrame:
 
 
 def temperature_sweet_spot(summary: DataFrame, width: float = 5.0, min_days: int = 3) -> DataFrame:
+    """Per district, the temperature band (of at least ``min_days`` days)
+    with the highest mean daily visitors; ties go to the lower band."""
     band = (F.floor(F.col("th3") / F.lit(width)) * F.lit(width)).cast("double")
     b = summary.where(F.col("th3").isNotNull()).groupBy(*DISTRICT, band.alias("band")).agg(
         F.avg("visitors").alias("visitors"), F.count(F.lit(1)).alias("days")) \
@@ -197,6 +217,8 @@ def theme_weather_visitors(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def spot_daily_weather(typed_items: DataFrame) -> DataFrame:
+    """Daily forecast summary per spot over all items: temperature range and
+    mean, peak rain chance, item count."""
     return typed_items.groupBy("spotName", F.to_date("tm").alias("day")).agg(
         F.min("th3").alias("th3_min"), F.max("th3").alias("th3_max"),
         F.avg("th3").alias("th3_mean"), F.max("pop").alias("pop_max"),
@@ -204,6 +226,8 @@ def spot_daily_weather(typed_items: DataFrame) -> DataFrame:
 
 
 def forecast_hour_profile(typed_items: DataFrame) -> DataFrame:
+    """Mean temperature, humidity and rain chance per area and hour of day over
+    all forecast items."""
     return typed_items.groupBy("courseAreaId", F.hour("tm").cast("int").alias("hour")).agg(
         F.avg("th3").alias("th3_mean"), F.avg("rhm").alias("rhm_mean"),
         F.avg("pop").alias("pop_mean"), F.count(F.lit(1)).alias("items"))
