@@ -117,6 +117,16 @@ class FactTable:
         _delete_own(self.spark, path)
         return FactUpdate(days)
 
+    def new_rows(self, weather: DataFrame, visitors: DataFrame, geo: M.Geography) -> DataFrame:
+        """Fact rows of the days not yet loaded.  A fact row's day is both its
+        reading's day and its visitor row's day, so loaded days are removed
+        from both inputs before the join: an incremental run joins only new
+        days instead of rebuilding the whole history and discarding it."""
+        loaded = F.broadcast(self.loaded_days())
+        w = weather.join(loaded, F.to_date(weather["tm"]) == loaded["baseYmd"], "left_anti")
+        v = visitors.join(loaded, "baseYmd", "left_anti")
+        return M.fact_tour_weather(w, v, geo)
+
     def pending_days(self, batch: DataFrame) -> DataFrame:
         """Days an update with ``batch`` would add, with their row counts."""
         fresh = new_days_only(batch.where(F.col("baseYmd").isNotNull()), self.loaded_days())
@@ -239,8 +249,8 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
         weather = weather.unionByName(extra_weather)
     if extra_visitors is not None:
         visitors = visitors.unionByName(extra_visitors)
-    batch = M.fact_tour_weather(weather, visitors, geo)
-    added = FactTable(wh).update(batch)
+    fact = FactTable(wh)
+    added = fact.update(fact.new_rows(weather, visitors, geo))
     if dim_changed or wh.current(BY_CITY) is None:
         rebuild_marts(wh, geo)
     else:
