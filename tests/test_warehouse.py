@@ -169,3 +169,13 @@ def test_daily_loads(spark, scratch):
     with pytest.raises(L.NoUsableData):
         L.ingest_weather_daily(wh, reqs.where(F.col("http_status") != 200), items, day, refresh=False)
     assert WH.read_weather(wh).count() == n0 + 2
+
+
+def test_day_refresh_reads_only_its_fact_partitions(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    fact = WH.FactTable(wh)
+    fact.update(frame(spark, [fact_row(D(2021, 1, d), 12, "A", "a", 1.0) for d in (1, 2, 3)],
+                      schemas.FACT_TOUR_WEATHER))
+    df = fact.read().where(F.col("baseYmd").isin([D(2021, 1, 2)]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(baseYmd" in plan and "2021-01-02" in plan
