@@ -150,13 +150,18 @@ def course_failure_rate(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def unordered_item_arrays(typed_items: DataFrame) -> DataFrame:
-    """Calls whose items are not in time order by position."""
+    """Calls whose items are not in time order by position.
+
+    Copies of an item (same call and position) are first collapsed by a
+    grouped aggregation, so the per-call window sees at most one row per
+    position however many copies arrived."""
+    per_item = typed_items.groupBy("request_id", "item_no").agg(
+        F.first("tm").alias("tm"), F.count(F.lit(1)).alias("_copies"))
     order = Window.partitionBy("request_id").orderBy("item_no") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    flagged = typed_items.withColumn("_prev_max", F.max("tm").over(order)) \
-        .withColumn("_inv", F.col("tm") < F.col("_prev_max"))
+    flagged = per_item.withColumn("_inv", F.col("tm") < F.max("tm").over(order))
     return flagged.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("items"),
+        F.sum("_copies").alias("items"),
         F.max_by("tm", "item_no").alias("last_tm"),
         F.max("tm").alias("max_tm"),
         F.max(F.coalesce(F.col("_inv"), F.lit(False))).alias("_unordered")) \
