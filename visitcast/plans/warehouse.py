@@ -5,7 +5,9 @@ Layout under one root: replaced tables are versioned folders (a version is
 visible once committed); the fact and each mart version are partitioned by
 ``baseYmd`` so a load or refresh rewrites whole days with dynamic partition
 overwrite.  Days being written to the fact are first recorded in a marker
-table; a restart treats marked days as not loaded and rewrites them.
+table; a restart treats marked days as not loaded and rewrites them.  A
+small day manifest, updated before the mark is cleared, lists the stored
+days, so finding what is loaded never opens the fact's files.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from visitcast.sources.tables import Warehouse
 
 DIM, FACT, BY_CITY, BY_CITY_TOTAL = ("dim_tourist_spot", "fact_tour_weather", "by_city",
                                      "by_city_total")
-FACT_LOADING = "fact_tour_weather_loading"
 LOOKUPS = ("korea_dept", "signgu", "tourist_spot")
 _DAYS = "baseYmd date"
 
@@ -57,6 +58,8 @@ class FactTable:
         self.wh, self.name = wh, name
         self.spark = wh.spark
         self.path = wh.path(name)
+        self.loading = f"{name}_loading"
+        self.manifest = f"{name}_days"
 
     def read(self) -> DataFrame | None:
         df = self.wh.read_plain(self.name, schemas.FACT_TOUR_WEATHER)
@@ -67,16 +70,22 @@ class FactTable:
         return df if df is not None else _empty(self.spark, schemas.FACT_TOUR_WEATHER)
 
     def days_in_progress(self) -> DataFrame:
-        df = self.wh.read(FACT_LOADING)
+        df = self.wh.read(self.loading)
         return df if df is not None else _empty(self.spark, _DAYS)
 
-    def loaded_days(self) -> DataFrame:
-        """Days whose load committed: days of the fact not marked in progress."""
+    def stored_days(self) -> DataFrame:
+        """Days the fact holds, from its day manifest (one row per day, so
+        no fact file is opened); a fact written without a manifest is
+        scanned instead."""
+        manifest = self.wh.read(self.manifest)
+        if manifest is not None:
+            return manifest
         fact = self.read()
-        if fact is None:
-            return _empty(self.spark, _DAYS)
-        return fact.select("baseYmd").distinct().join(
-            F.broadcast(self.days_in_progress()), "baseYmd", "left_anti")
+        return _empty(self.spark, _DAYS) if fact is None else fact.select("baseYmd").distinct()
+
+    def loaded_days(self) -> DataFrame:
+        """Days whose load committed: stored days not marked in progress."""
+        return self.stored_days().join(F.broadcast(self.days_in_progress()), "baseYmd", "left_anti")
 
     def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
         # The staged copy pins the rows of this load (its inputs may change
@@ -88,12 +97,18 @@ class FactTable:
         return path, staged
 
     def _write_days(self, staged: DataFrame, days: list, stop_after_rows=None) -> None:
-        self.wh.replace(self.spark.createDataFrame([(d,) for d in days], _DAYS), FACT_LOADING)
+        """Mark the days, rewrite them, record them in the day manifest, and
+        only then clear the mark; a stop at any point leaves them marked,
+        so the next load redoes them."""
+        marked = self.spark.createDataFrame([(d,) for d in days], _DAYS)
+        self.wh.replace(marked, self.loading)
         if stop_after_rows is not None:
             self.wh.overwrite_days(stop_after_rows(staged), self.path)
             raise FactLoadInterrupted(f"load stopped with {len(days)} days in progress")
         self.wh.overwrite_days(staged, self.path)
-        self.wh.replace(_empty(self.spark, _DAYS), FACT_LOADING)
+        # The manifest is small (one row per day) and is rewritten whole.
+        self.wh.replace(self.stored_days().unionByName(marked).distinct().coalesce(1), self.manifest)
+        self.wh.replace(_empty(self.spark, _DAYS), self.loading)
 
     def update(self, batch: DataFrame, stop_after_rows=None) -> FactUpdate:
         """Add the batch rows of days not yet loaded; loaded days stay frozen,
