@@ -49,3 +49,12 @@ def test_parse_day_rejects_impossible_dates(spark):
 def test_last_item_of_empty_array_is_null(spark):
     df = spark.createDataFrame([([1, 2, 3],), ([],)], "a array<int>")
     assert [r["r"] for r in df.select(VF.last_item("a").alias("r")).collect()] == [3, None]
+
+
+def test_key_concatenation_propagates_null(spark):
+    df = spark.createDataFrame([("서울", "종로구", dt.date(2021, 1, 1), 12, "A"),
+                                (None, "중구", dt.date(2021, 1, 1), 9, "B")],
+                               "c string, d string, day date, h int, s string")
+    got = [(r["k"], r["f"]) for r in df.select(VF.district_key("c", "d").alias("k"),
+                                                 VF.fact_key("day", "h", "s").alias("f")).collect()]
+    assert got == [("서울종로구", "2021010112A"), (None, "202101019B")]

@@ -12,8 +12,6 @@ dimension, whose repeats become integer weights.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, functions as F
 
 from visitcast.functions import hour_of_day, round_whole, season
@@ -205,6 +203,3 @@ def mart_by_city_total(by_city: DataFrame) -> DataFrame:
     aggs += [round_whole(F.avg(m)).alias(m) for m in WEATHER_MEASURES]
     return by_city.groupBy(*BY_CITY_TOTAL_KEY).agg(*aggs).select(*BY_CITY_TOTAL_COLUMNS)
 
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

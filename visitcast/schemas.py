@@ -67,7 +67,5 @@ BY_CITY_TOTAL_KEY = ["signguCode", "cityNm", "signguNm", "baseYmd", "season",
                      "tm_hour", "daywkDivNm", "deptId"]
 BY_CITY_TOTAL_COLUMNS = BY_CITY_TOTAL_KEY + ["totTouNum"] + WEATHER_MEASURES
 
-# The three visitor classes of the feed, as sent.
-VISITOR_CLASSES = ["현지인(a)", "외지인(b)", "외국인(c)"]
 # Weekend day names as sent by the visitor feed (Saturday, Sunday).
 WEEKEND_DAYS = ["토요일", "일요일"]
