@@ -254,6 +254,12 @@ def course_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.course_weather_summary(s.weather_requests, WF.type_items(s.weather_items))
 
 
+def forecast_revision_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disagreement between successive forecasts of one spot and hour."""
+    s = Sources(spark, source_dir)
+    return R.forecast_revision_spread(s.weather_requests, WF.type_items(s.weather_items))
+
+
 def gap_fill_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.gap_fill_weather(WF.type_items(Sources(spark, source_dir).weather_items))
 

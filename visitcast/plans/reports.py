@@ -233,6 +233,28 @@ def forecast_hour_profile(typed_items: DataFrame) -> DataFrame:
         F.avg("pop").alias("pop_mean"), F.count(F.lit(1)).alias("items"))
 
 
+def forecast_revision_spread(requests: DataFrame, typed_items: DataFrame) -> DataFrame:
+    """How much successive forecasts for one spot and hour disagree.
+
+    A call covers the hours before its run day's noon, so calls of
+    consecutive run days forecast overlapping hours.  Per spot and target
+    time: the number of run days that forecast it, and the range and
+    population deviation of their temperatures and rain chances (each
+    call's value counted once, copies of an item collapsed).
+    """
+    per_call = typed_items.groupBy("request_id", "spotName", "tm").agg(
+        F.avg("th3").alias("th3"), F.avg("pop").alias("pop"))
+    runs = requests.where(F.col("http_status") == 200).select("request_id", "run_date")
+    j = per_call.join(runs, "request_id").where(F.col("tm").isNotNull())
+    return j.groupBy("spotName", "tm").agg(
+        F.count_distinct("run_date").alias("run_days"),
+        F.count(F.lit(1)).alias("calls"),
+        (F.max("th3") - F.min("th3")).alias("th3_range"),
+        F.stddev_pop("th3").alias("th3_sd"),
+        (F.max("pop") - F.min("pop")).cast("double").alias("pop_range"),
+        F.stddev_pop("pop").alias("pop_sd")).where(F.col("run_days") >= 2)
+
+
 def course_weather_summary(requests: DataFrame, typed_items: DataFrame) -> DataFrame:
     """Per course and run day, the latest successful call with items and
     what its items said."""
