@@ -75,3 +75,25 @@ def test_refresh_on_arrival_equals_a_batch_refresh(spark, scratch):
     want = M.mart_by_city_total(M.mart_by_city_from_sources(weather, visitors, geo))
     key = lambda r: str(r)
     assert sorted(map(tuple, streamed.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_strict_recovery_fails_without_writing_and_bulk_load_quarantines(spark, scratch):
+    import pytest
+    from builders import frame
+    from visitcast import schemas
+    header = "signguCode,signguNm,daywkDivNm,touDivNm,touNum,baseYmd"
+    good = [("a.csv", 1, header), ("a.csv", 2, "1111000000,종로구,금요일,현지인(a),1.5,20210101")]
+    bad = good + [("b.csv", 1, header), ("b.csv", 2, "1111000000,종로구,금요일,현지인(a),1,20211301")]
+    wh = Warehouse(spark, scratch)
+    wh.replace(frame(spark, [("x", "y", "z", "w", 1.0, dt.date(2020, 1, 1))], schemas.TOURISM), "tourism")
+    with pytest.raises(L.RejectedArchive):
+        L.recover_visitors_from_archive(wh, frame(spark, bad, schemas.ARCHIVE_LINES), refresh=False)
+    assert [r["signguCode"] for r in WH.read_tourism(wh).collect()] == ["x"]
+    got = L.recover_visitors_from_archive(wh, frame(spark, good, schemas.ARCHIVE_LINES), refresh=False)
+    assert [(r["signguCode"], r["touNum"]) for r in got.collect()] == [("1111000000", 1.5)]
+    status = {r["file_name"]: r["status"] for r in
+              L.bulk_load_validated(wh, frame(spark, bad, schemas.ARCHIVE_LINES)).collect()}
+    assert status == {"a.csv": "ok", "b.csv": "bad_date"}
+    q = wh.read_plain(L.ARCHIVE_QUARANTINE).collect()
+    assert [(r["file_name"], r["status"]) for r in q] == [("b.csv", "bad_date")]
+    assert WH.read_tourism(wh).count() == 1
