@@ -91,7 +91,7 @@ class FactTable:
         # The staged copy pins the rows of this load (its inputs may change
         # while it runs) and keeps the write from reading its own target.
         path = self.wh.path(f"_staging/{self.name}-{uuid.uuid4().hex[:12]}")
-        rows.select(*schemas.FACT_COLUMNS).write.parquet(path)
+        rows.select(*schemas.FACT_COLUMNS).hint("rebalance").write.parquet(path)
         staged = self.spark.read.schema(schemas.FACT_TOUR_WEATHER).parquet(path) \
             .select(*schemas.FACT_COLUMNS)
         return path, staged
@@ -100,7 +100,8 @@ class FactTable:
         """Mark the days, rewrite them, record them in the day manifest, and
         only then clear the mark; a stop at any point leaves them marked,
         so the next load redoes them."""
-        marked = self.spark.createDataFrame([(d,) for d in days], _DAYS)
+        # Marker and manifest hold one row per day: one file each.
+        marked = self.spark.createDataFrame([(d,) for d in days], _DAYS).coalesce(1)
         self.wh.replace(marked, self.loading)
         if stop_after_rows is not None:
             self.wh.overwrite_days(stop_after_rows(staged), self.path)
@@ -108,7 +109,7 @@ class FactTable:
         self.wh.overwrite_days(staged, self.path)
         # The manifest is small (one row per day) and is rewritten whole.
         self.wh.replace(self.stored_days().unionByName(marked).distinct().coalesce(1), self.manifest)
-        self.wh.replace(_empty(self.spark, _DAYS), self.loading)
+        self.wh.replace(_empty(self.spark, _DAYS).coalesce(1), self.loading)
 
     def update(self, batch: DataFrame, stop_after_rows=None) -> FactUpdate:
         """Add the batch rows of days not yet loaded; loaded days stay frozen,
@@ -221,7 +222,7 @@ def refresh_marts_for_days(wh: Warehouse, days: list, geo: M.Geography | None =
     fact = FactTable(wh).read_or_empty().where(F.col("baseYmd").isin(days))
     by_city = M.mart_by_city(fact, geo)
     spath = wh.path(f"_staging/{BY_CITY}-{uuid.uuid4().hex[:12]}")
-    by_city.write.parquet(spath)
+    by_city.hint("rebalance").write.parquet(spath)
     staged = wh.spark.read.parquet(spath).select(*schemas.BY_CITY_COLUMNS)
     wh.overwrite_days(staged, cur_city)
     wh.overwrite_days(M.mart_by_city_total(staged), cur_total)
