@@ -43,23 +43,53 @@ def _conformed(s: Sources) -> DataFrame:
 
 # Star schema ---------------------------------------------------------------
 
+def _lookups_only(spark: SparkSession, source_dir: str, label: str):
+    s = Sources(spark, source_dir)
+    wh = new_warehouse(spark, label)
+    WH.load_lookups(wh, {n: getattr(s, n) for n in WH.LOOKUPS})
+    return s, wh, WH.stored_geography(wh)
+
+
 def build_dim_tourist_spot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _geo(Sources(spark, source_dir)).dim()
+    """Replace the spot dimension in full and return it."""
+    s, wh, geo = _lookups_only(spark, source_dir, "dim")
+    wh.replace(geo.dim(), WH.DIM)
+    return WH.read_dim(wh)
 
 
 def build_fact_tour_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Sources(spark, source_dir)
-    return M.fact_tour_weather(s.weather_info, s.tourism, _geo(s))
+    """Build the fact in full, written partitioned by day, and return it."""
+    s, wh, geo = _lookups_only(spark, source_dir, "fact")
+    wh.replace(geo.dim(), WH.DIM)
+    geo = geo.with_dim(WH.read_dim(wh))
+    fact = WH.FactTable(wh)
+    fact.update(fact.new_rows(s.weather_info, s.tourism, geo))
+    return fact.read_or_empty()
+
+
+def _stored_by_city(spark: SparkSession, source_dir: str, label: str):
+    s, wh, geo = _lookups_only(spark, source_dir, label)
+    wh.replace(geo.dim(), WH.DIM)
+    geo = geo.with_dim(WH.read_dim(wh))
+    # The mart is computed from per-spot and per-district partials, which
+    # equals grouping the fact joined again to the dimension.
+    by_city = M.mart_by_city_from_sources(s.weather_info, s.tourism, geo)
+    wh.replace(by_city, WH.BY_CITY, partition_by=["baseYmd"])
+    return wh
 
 
 def mart_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flagship mart, computed from the inputs without materialising the fact."""
-    s = Sources(spark, source_dir)
-    return M.mart_by_city_from_sources(s.weather_info, s.tourism, _geo(s))
+    """Flagship: replace the by-city mart and return it."""
+    return WH.read_by_city(_stored_by_city(spark, source_dir, "by-city"))
 
 
 def mart_by_city_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.mart_by_city_total(mart_by_city(spark, source_dir))
+    """Replace the by-city mart, then the all-classes mart computed from the
+    stored by-city mart; return the latter."""
+    wh = _stored_by_city(spark, source_dir, "by-city-total")
+    wh.replace(M.mart_by_city_total(WH.read_by_city(wh)), WH.BY_CITY_TOTAL,
+               partition_by=["baseYmd"])
+    return WH.read_by_city_total(wh)
 
 
 def weather_by_district(spark: SparkSession, source_dir: str) -> DataFrame:

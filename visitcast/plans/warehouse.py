@@ -100,15 +100,18 @@ class FactTable:
         """Mark the days, rewrite them, record them in the day manifest, and
         only then clear the mark; a stop at any point leaves them marked,
         so the next load redoes them."""
-        # Marker and manifest hold one row per day: one file each.
+        # Marker and manifest hold one row per day (bounded by the calendar):
+        # one file each.  The stored days are read before the rewrite.
+        before = {r["baseYmd"] for r in self.stored_days().collect()}
         marked = self.spark.createDataFrame([(d,) for d in days], _DAYS).coalesce(1)
         self.wh.replace(marked, self.loading)
         if stop_after_rows is not None:
             self.wh.overwrite_days(stop_after_rows(staged), self.path)
             raise FactLoadInterrupted(f"load stopped with {len(days)} days in progress")
         self.wh.overwrite_days(staged, self.path)
-        # The manifest is small (one row per day) and is rewritten whole.
-        self.wh.replace(self.stored_days().unionByName(marked).distinct().coalesce(1), self.manifest)
+        manifest = sorted(before | set(days))
+        self.wh.replace(self.spark.createDataFrame([(d,) for d in manifest], _DAYS).coalesce(1),
+                        self.manifest)
         self.wh.replace(_empty(self.spark, _DAYS).coalesce(1), self.loading)
 
     def update(self, batch: DataFrame, stop_after_rows=None) -> FactUpdate:
