@@ -124,3 +124,22 @@ def test_forecast_model_beats_district_mean_on_held_out_days(spark):
 def test_registered_statistics_run_on_tables(spark, name):
     df = getattr(catalog, name)(spark, data_dir("sf0.1"))
     assert df.columns and df.count() >= 0
+
+
+def test_district_profile_matches_pandas(spark):
+    summary = synthetic_summary(spark, districts=3, days=60)
+    got = {r["signguNm"]: r for r in ST.district_weather_profile(summary).collect()}
+    pdf = summary.toPandas()
+    for name, g in pdf.groupby("signguNm"):
+        r = got[name]
+        assert r["days"] == len(g)
+        for m in ("th3", "ws", "pop"):
+            x, y = g[m].to_numpy(), g["visitors"].to_numpy()
+            want = 0.0 if x.std() == 0 or y.std() == 0 or len(g) < 2 else float(np.corrcoef(x, y)[0, 1])
+            assert math.isclose(r[f"corr_{m}"], want, rel_tol=1e-9, abs_tol=1e-9)
+        dry, wet = g[g["pop"] <= 20].visitors, g[g["pop"] >= 60].visitors
+        ratio = wet.mean() / dry.mean() if len(dry) and len(wet) and dry.mean() != 0 else 1.0
+        assert math.isclose(r["rain_ratio"], ratio, rel_tol=1e-9)
+        we = g.daywkDivNm.isin(["토요일", "일요일"])
+        lift = g[we].visitors.mean() / g[~we].visitors.mean() if we.any() and (~we).any() else 1.0
+        assert math.isclose(r["weekend_lift"], lift, rel_tol=1e-9)
