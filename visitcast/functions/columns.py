@@ -4,7 +4,9 @@ stay inside whole-stage code generation."""
 from pyspark.sql import Column, functions as F
 
 # Text format of forecast times as sent by the weather feed.
-TM_FORMAT = "yyyy-MM-dd HH:mm"
+TM_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+# Decimal numbers only: a plain cast also takes NaN, Infinity, 10d and 0x1p3.
+DECIMAL_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
 def _c(c):
@@ -43,7 +45,8 @@ def parse_day(text, fmt: str = "yyyyMMdd") -> Column:
 
 def parse_tm(text) -> Column:
     """Forecast time text to a wall-clock timestamp (no time zone)."""
-    return F.try_to_timestamp(_c(text), F.lit(TM_FORMAT)).cast("timestamp_ntz")
+    t = _c(text)
+    return F.when(t.rlike(TM_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def base_time(run_date) -> Column:
@@ -75,8 +78,9 @@ def blank_to_null(text) -> Column:
 
 
 def to_double(text) -> Column:
-    """Text measure to double; NULL, blank or non-numeric text gives NULL."""
-    return blank_to_null(text).try_cast("double")
+    """Text measure to double; NULL, blank or non-decimal text gives NULL."""
+    t = _c(text)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def to_int(text) -> Column:

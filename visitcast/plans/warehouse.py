@@ -26,6 +26,8 @@ from visitcast.sources.tables import Warehouse
 DIM, FACT, BY_CITY, BY_CITY_TOTAL = ("dim_tourist_spot", "fact_tour_weather", "by_city",
                                      "by_city_total")
 LOOKUPS = ("korea_dept", "signgu", "tourist_spot")
+# The dimension version that both marts were built with.
+MARTS_DIM = "marts_dim_version"
 _DAYS = "baseYmd date"
 
 
@@ -245,6 +247,13 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return multiset_diff(a, b, a.columns).limit(1).count() == 0
 
 
+def _days_without_marts(wh: Warehouse, fact: FactTable) -> list:
+    """Fact days that a stopped run left out of either mart."""
+    days = fact.stored_days()
+    in_both = read_by_city(wh).select("baseYmd").intersect(read_by_city_total(wh).select("baseYmd"))
+    return [r["baseYmd"] for r in days.join(in_both, "baseYmd", "left_anti").collect()]
+
+
 def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
                       extra_weather: DataFrame | None = None) -> DataFrame:
     """The transform run, in order: spot dimension, incremental fact,
@@ -253,6 +262,8 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     Work follows change: an unchanged dimension is not rewritten, and when
     the dimension is unchanged only the days the fact load added are
     recomputed in the marts; a run with unchanged inputs writes nothing.
+    The marts' dimension version is stored once both are complete, so a run
+    after a stop anywhere rebuilds or completes them.
     ``extra_visitors`` and ``extra_weather`` are rows kept outside the raw
     tables (streamed loads) that count as part of them.
     """
@@ -263,6 +274,8 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     if dim_changed:
         wh.replace(geo_new.dim(), DIM)
     geo = geo_new.with_dim(read_dim(wh))
+    covered = wh.read(MARTS_DIM)
+    marts_stale = dim_changed or covered is None or covered.first()[0] != wh.current(DIM)
     weather, visitors = read_weather(wh), read_tourism(wh)
     if extra_weather is not None:
         weather = weather.unionByName(extra_weather)
@@ -270,10 +283,11 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
         visitors = visitors.unionByName(extra_visitors)
     fact = FactTable(wh)
     added = fact.update(fact.new_rows(weather, visitors, geo))
-    if dim_changed or wh.current(BY_CITY) is None:
+    if marts_stale or wh.current(BY_CITY_TOTAL) is None:
         rebuild_marts(wh, geo)
+        wh.replace(wh.spark.createDataFrame([(wh.current(DIM),)], "version string").coalesce(1), MARTS_DIM)
     else:
-        refresh_marts_for_days(wh, added.days, geo)
+        refresh_marts_for_days(wh, sorted(set(added.days) | set(_days_without_marts(wh, fact))), geo)
     return read_by_city_total(wh)
 
 

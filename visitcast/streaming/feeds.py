@@ -57,11 +57,21 @@ def _land(df: DataFrame, path: str, epoch: int, partition: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch", partition).parquet(path))
 
 
-def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+def _replace_partitions(df: DataFrame, path: str, partition: str, touched: list) -> None:
+    """Rewrite the ``touched`` partitions.  Each also gets a marker row, so
+    that one without rows any more is rewritten too; ``_current`` skips them."""
+    values = [(None if v is None else str(v),) for v in touched]
+    markers = df.sparkSession.createDataFrame(values, f"{partition} string").select(
+        F.col(partition).cast(df.schema[partition].dataType), F.lit(True).alias("_marker"))
+    df = df.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
     (rebalance(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
+def _current(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where("not _marker").drop("_marker")
+
+
 def _read(spark: SparkSession, path: str, schema, partition: str, values: list) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -96,12 +106,12 @@ def untag(batch: DataFrame, kind: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table: ``<table>.parquet`` or files inside a
-    ``<table>`` folder of ``folder``."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the files of one table: all of ``folder`` whose names begin with
+    the table's and end in ``.parquet``, be they files or folders of files."""
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(f"{folder}/{table}*.parquet")
 
 
 # Visitor pages ----------------------------------------------------------------
@@ -130,17 +140,17 @@ def _visitor_rows(layout: StreamLayout, batch: DataFrame, epoch: int) -> None:
     before = {r["baseYmd"] for r in _read(spark, layout.at(PARSED), _BASE_DAY, "start_ymd", days)
               .distinct().collect()}
     rows = VF.newest_deliveries(VF.usable_items(pages)).select(*VF.PARSED_COLUMNS, "start_ymd")
-    _replace_partitions(rows, layout.at(PARSED), "start_ymd")
-    after = spark.read.parquet(layout.at(PARSED)).where(F.col("start_ymd").isin(days))
+    _replace_partitions(rows, layout.at(PARSED), "start_ymd", days)
+    after = _current(spark, layout.at(PARSED)).where(F.col("start_ymd").isin(days))
     touched = before | {r["baseYmd"] for r in after.select("baseYmd").distinct().collect()}
-    kept = spark.read.parquet(layout.at(PARSED))
+    kept = _current(spark, layout.at(PARSED))
     has_null = any(t is None for t in touched)
     sel = F.col("baseYmd").isin([t for t in touched if t is not None])
     if has_null:
         sel = sel | F.col("baseYmd").isNull()
     totals = kept.where(sel).groupBy("baseYmd", "touDivNm").agg(
         F.sum("touNum").alias("visitors"), F.count_distinct("signguCode").alias("districts"))
-    _replace_partitions(totals, layout.at(TOTALS), "baseYmd")
+    _replace_partitions(totals, layout.at(TOTALS), "baseYmd", list(touched))
 
 
 def start_visitor_stream(spark: SparkSession, source: str, layout: StreamLayout,
@@ -154,13 +164,13 @@ def start_visitor_stream(spark: SparkSession, source: str, layout: StreamLayout,
 
 
 def read_visitor_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.at(PARSED)).select(*VF.PARSED_COLUMNS)
+    return _current(spark, layout.at(PARSED)).select(*VF.PARSED_COLUMNS)
 
 
 def read_visitor_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     if not _exists(spark, layout.at(TOTALS)):
         return spark.createDataFrame([], _TOTALS)
-    return spark.read.parquet(layout.at(TOTALS)).select("baseYmd", "touDivNm", "visitors",
+    return _current(spark, layout.at(TOTALS)).select("baseYmd", "touDivNm", "visitors",
                                                         "districts")
 
 
@@ -189,30 +199,31 @@ def _weather_rows(layout: StreamLayout, requests: DataFrame, items: DataFrame, e
                .distinct().collect()]
     if not buckets:
         return
-    # A request id is unique in the feed; items may legitimately repeat.
+    # Request ids and item numbers are unique in the feed; copies are repeated deliveries.
     lreq = _read(spark, layout.at(REQUESTS), schemas.WEATHER_REQUESTS, "bucket", buckets) \
         .dropDuplicates(["request_id"])
-    litems = _read(spark, layout.at(ITEMS), schemas.WEATHER_ITEMS, "bucket", buckets)
+    litems = _read(spark, layout.at(ITEMS), schemas.WEATHER_ITEMS, "bucket", buckets) \
+        .dropDuplicates(["request_id", "item_no"])
     old_days = {r["run_date"] for r in _read(spark, layout.at(CALLS), _RUN_DATE, "bucket", buckets)
                 .distinct().collect()}
     _replace_partitions(WF.last_items(lreq, litems).withColumn("bucket", _bucket("request_id")),
-                        layout.at(LAST), "bucket")
+                        layout.at(LAST), "bucket", buckets)
     calls = WF.request_outcomes(lreq, litems).withColumn("bucket", _bucket("request_id"))
-    _replace_partitions(calls, layout.at(CALLS), "bucket")
-    new_days = spark.read.parquet(layout.at(CALLS)).where(F.col("bucket").isin(buckets))
+    _replace_partitions(calls, layout.at(CALLS), "bucket", buckets)
+    new_days = _current(spark, layout.at(CALLS)).where(F.col("bucket").isin(buckets))
     # Run days are bounded by the calendar.
     days = [d for d in old_days | {r["run_date"] for r in new_days.select("run_date")
                                    .distinct().collect()} if d is not None]
     if not days:
         return
-    health = spark.read.parquet(layout.at(CALLS)).where(F.col("run_date").isin(days)) \
+    health = _current(spark, layout.at(CALLS)).where(F.col("run_date").isin(days)) \
         .groupBy("run_date").agg(
             F.count(F.lit(1)).alias("calls"),
             F.count(F.when(F.col("outcome") == WF.OK, 1)).alias("ok"),
             F.count(F.when(F.col("outcome") == WF.EMPTY, 1)).alias("empty"),
             F.count(F.when(F.col("outcome") == WF.FAILED, 1)).alias("failed"),
             F.sum("items").cast("long").alias("items"))
-    _replace_partitions(health, layout.at(HEALTH), "run_date")
+    _replace_partitions(health, layout.at(HEALTH), "run_date", days)
 
 
 def start_weather_stream(spark: SparkSession, source: str, layout: StreamLayout,
@@ -233,7 +244,7 @@ def read_weather_last_items(spark: SparkSession, layout: StreamLayout) -> DataFr
         return spark.createDataFrame([], WF.last_items(
             spark.createDataFrame([], schemas.WEATHER_REQUESTS),
             spark.createDataFrame([], schemas.WEATHER_ITEMS)).schema)
-    return spark.read.parquet(layout.at(LAST)).select(*_LAST)
+    return _current(spark, layout.at(LAST)).select(*_LAST)
 
 
 def read_feed_health(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -241,7 +252,7 @@ def read_feed_health(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     if not _exists(spark, layout.at(HEALTH)):
         return spark.createDataFrame([], "run_date date, calls bigint, ok bigint, empty bigint, "
                                          "failed bigint, items bigint")
-    return spark.read.parquet(layout.at(HEALTH)).select(*cols)
+    return _current(spark, layout.at(HEALTH)).select(*cols)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -254,8 +265,9 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> list[StreamingQuery]:
-    """Stream both feeds into the warehouse and refresh the fact and marts
-    after every micro-batch.  The visitor table is the stored history plus
+    """Stream both feeds into the warehouse and refresh the fact and marts:
+    once after all available input, so that a day's data may arrive in several
+    micro-batches, or after every micro-batch of an endless stream.  The visitor table is the stored history plus
     the streamed rows (newest delivery per day, district and class); the
     weather table is the stored rows plus each streamed call's last item.
     A replayed batch lands over itself and the fact keeps loaded days
@@ -276,7 +288,8 @@ def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigg
     def then_refresh(handle):
         def run(batch: DataFrame, epoch: int) -> None:
             handle(batch, epoch)
-            WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
+            if not available_now:
+                WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
         return run
 
     v = file_stream(spark, source, "visitor_pages", schemas.VISITOR_PAGES, max_files_per_trigger)
@@ -292,4 +305,8 @@ def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigg
     w = both.writeStream.foreachBatch(then_refresh(handle)) \
         .option("checkpointLocation", layout.at("_checkpoint_refresh"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
-    return [w.start()]
+    query = w.start()
+    if available_now:
+        run_to_end(query)
+        WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
+    return [query]
