@@ -18,17 +18,19 @@ def connected(links: DataFrame) -> DataFrame:
     costs one grouped minimum and a join that Spark can split.
     """
     pairs = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
-    while True:
-        state = pairs.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+    while not _are_stars(pairs):
         around = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = around.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = around.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         pairs = stored(small.unionByName(low.withColumnRenamed("low", "b")).distinct(), "links")
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, or only larger neighbours."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        pairs.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").isEmpty()

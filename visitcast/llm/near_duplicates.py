@@ -59,8 +59,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 
 def _links(table: pa.Table, words: int, percent: int) -> pa.Table:
-    """Links that connect similar classes of each family; only pairs that are
-    not connected yet are looked at."""
+    """A link from every similar class to the lowest it is connected with in
+    its family; only pairs that are not connected yet are looked at."""
     table = table.combine_chunks().sort_by([("family", "ascending"), ("class", "ascending")])
     sets = []
     for column in table.column("text").chunks:
@@ -72,7 +72,7 @@ def _links(table: pa.Table, words: int, percent: int) -> pa.Table:
     place = np.flatnonzero(right)
     sets, ids, family = [sets[i] for i in place], ids[place], family[place]
     sizes = np.array([len(s) for s in sets])
-    found: list[tuple[int, int]] = []
+    lowest = ids.copy()
     for begin, end in zip(*_runs(family)):
         own, size, root = sets[begin:end], sizes[begin:end], np.arange(end - begin)
         registers = setsketch.sketches(*_joined(own)) if len(own) > 16 else None
@@ -87,10 +87,10 @@ def _links(table: pa.Table, words: int, percent: int) -> pa.Table:
                 if root[j] != root[i]:
                     common = len(np.intersect1d(own[i], own[j], assume_unique=True))
                     if 100 * common >= percent * (size[i] + size[j] - common):
-                        root[root == root[j]] = root[i]
-                        found.append((ids[begin + i], ids[begin + j]))
-    a, b = zip(*found) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                        root[(root == root[i]) | (root == root[j])] = min(root[i], root[j])
+        lowest[begin:end] = ids[begin:end][root]
+    linked = lowest != ids
+    return pa.table({"a": ids[linked], "b": lowest[linked]})
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +103,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def families(classes: DataFrame) -> DataFrame:
     """``class`` and ``family`` of all classes that share a band with another."""
-    bands = classes.select("class", F.explode("bands").alias("band"))
+    bands = classes.select("class", F.explode("bands").alias("band")).repartition("band")
     hubs = bands.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("most")).where("most > hub")
     return connected(bands.join(hubs.select("band", "hub"), "band").select(F.col("class").alias("a"), F.col("hub").alias("b"))
                      ).select(F.col("node").alias("class"), F.col("component").alias("family"))
@@ -114,6 +114,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
 
     Small families share a task's group.  A family beyond the block limits is
     cut into blocks, and every two blocks meet in a group of their own.
+    Members grow with the corpus, so they are never broadcast to the texts.
     """
     members = stored(families(classes).join(classes.select("class", "digest", "n_shingles"), "class"), "families")
     wide = (members.groupBy("family").agg(F.count("class").alias("n"), F.sum("n_shingles").alias("s"))
@@ -126,7 +127,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     placed = (members.join(wide, "family")
               .withColumn("at", F.explode(F.when(F.col("blocks") > 1, meets).otherwise(small)))
               .select("class", "family", "digest", "at.*"))
-    return (docs.withColumnRenamed("id", "class").join(placed, "class").groupBy("group", "low", "high")
+    return (docs.withColumnRenamed("id", "class").join(placed.hint("merge"), "class").groupBy("group", "low", "high")
             .applyInArrow(lambda group: _links(group, words, percent), "a bigint, b bigint"))
 
 
@@ -144,8 +145,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sketched = stored(texts.mapInArrow(lambda batches: _sketch(batches, words),
                                        "id bigint, n_shingles bigint, digest bigint, bands array<bigint>"), "sketches")
-    classes = (sketched.where("digest is not null and id is not null").groupBy("digest", "n_shingles")
-               .agg(F.min("id").alias("class"), F.any_value("bands").alias("bands")))
+    classes = stored(sketched.where("digest is not null and id is not null").groupBy("digest", "n_shingles")
+                     .agg(F.min("id").alias("class"), F.any_value("bands").alias("bands")), "classes")
     groups = connected(similar_links(texts, classes, words, percent))
     known = (classes.select("digest", "n_shingles", "class")
              .join(groups.withColumnRenamed("node", "class"), "class", "left")

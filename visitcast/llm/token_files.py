@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from visitcast.llm.tokens import as_lists
 
@@ -60,7 +61,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("bigint").alias("n_tokens"), "ids"))
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     values = np.asarray(ids.flatten(), np.int32).astype("<i4", copy=False)
