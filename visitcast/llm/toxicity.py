@@ -46,7 +46,8 @@ def _learn(table: pa.Table) -> pa.Table:
             number, owner, n = features(texts)
             both = np.unique(owner << FEATURE_BITS | number)
             cuts = np.searchsorted(both >> FEATURE_BITS, np.arange(1, n))
-            examples += [np.append(x, 1 << FEATURE_BITS) for x in np.split(both & ((1 << FEATURE_BITS) - 1), cuts)]
+            number = (both & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
+            examples += [np.append(x, np.int32(1 << FEATURE_BITS)) for x in np.split(number, cuts)]
     z, n = np.zeros((2, (1 << FEATURE_BITS) + 1))
     sparse = np.full(len(z), L1 * np.sqrt(len(examples)))
     sparse[-1] = 0
