@@ -103,7 +103,8 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def families(classes: DataFrame) -> DataFrame:
     """``class`` and ``family`` of all classes that share a band with another."""
-    bands = classes.select("class", F.explode("bands").alias("band")).repartition("band")
+    # The null check stands here because the join below adds it to one side alone, and then Spark deals out the bands twice.
+    bands = classes.where("class is not null").select("class", F.explode("bands").alias("band")).repartition("band")
     hubs = bands.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("most")).where("most > hub")
     return connected(bands.join(hubs.select("band", "hub"), "band").select(F.col("class").alias("a"), F.col("hub").alias("b"))
                      ).select(F.col("node").alias("class"), F.col("component").alias("family"))
