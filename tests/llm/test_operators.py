@@ -136,6 +136,20 @@ def test_passages_with_replaced_words_are_found(spark):
     assert {r.doc_id: [(o.item_id, o.first_word, o.n_equal) for o in r.o] for r in got} == {0: [(1, 30, 20)], 1: [], 2: [], 3: []}
 
 
+def overlaps(passage, *texts):
+    return [[(o["first_word"], o["n_equal"]) for o in found] for found in decontaminate.Index([1], [passage]).overlaps(pa.array(texts))]
+
+
+def test_excerpts_and_shifted_passages_are_found():
+    # Made-up words, each different.
+    passage, other = [f"p{i}" for i in range(59)], [f"t{i}" for i in range(40)]
+    inserted = passage[:20] + ["new"] + passage[20:40] + ["new"] + passage[40:]
+    missing = passage[:20] + passage[21:40] + passage[41:]
+    texts = [other + part + other for part in (passage[10:35], inserted, missing, passage[10:22], passage + passage)]
+    assert overlaps(" ".join(passage), *map(" ".join, texts)) == [[(30, 25)], [(40, 59)], [(40, 57)], [], [(40, 59), (99, 59)]]
+    assert overlaps("a b c d e", "a b c d e a b c d e") == [[(0, 5), (5, 5)]]
+
+
 def test_licences(spark):
     rows = [(0, "Under the MIT License, or the Apache license."), (1, None), (2, "apache, mit; license"),
             (3, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software")]

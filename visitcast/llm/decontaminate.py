@@ -1,9 +1,10 @@
-"""Benchmark passages in training texts, also with some words replaced.
+"""Benchmark passages in training texts, also with words replaced, inserted
+or left out.
 
 Spaced seeds hash a few words at fixed places and ignore those between, so
 a replaced word spoils only the seeds that look at it.  Seeds of the
-benchmark and of the texts are matched, and around every match the whole
-passage is compared word by word.
+benchmark and of the texts are matched, and around every match the passage
+is aligned with the text word by word.
 """
 
 from __future__ import annotations
@@ -15,17 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.llm.words import ALPHANUMERIC, in_chunks, mix, read_words
+from visitcast.llm.words import ALPHANUMERIC, Words, in_chunks, mix, read_words
 
 #: 1: the word is looked at, 0: it may be any word.
 MASKS = ("110110011", "101001111", "111010101")
 #: Shorter passages can't be told from chance and match nothing.
 LEAST_WORDS = 5
-#: A text contains a passage if it has this share of its words in place.
+#: A text contains a passage if it has this share of its words in order.
 LEAST_SHARE = 0.5
+#: It also does if so many of the passage's words stand there verbatim, whatever their share.
+VERBATIM_WORDS = 13
+#: Inserted and missing words may shift parts of a passage by so many words.
+MOST_SHIFT = 8
+#: A shifted part joins the others if it adds at least so many equal words.
+SHIFT_COST = 3
 #: The benchmark is matched in parts of about this many characters, each small enough for every task.
 PART_CHARS = 16 << 20
 FILTER_BITS = 22
+BLOCK_WORDS = 1 << 17
 
 
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -38,6 +46,36 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(out)
 
 
+def _shifts() -> np.ndarray:
+    """Shifts by preference: the later, the smaller."""
+    return np.array(sorted(range(-MOST_SHIFT, MOST_SHIFT + 1), key=lambda s: (-abs(s), s)))
+
+
+def align(near: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row the equal words of the best alignment, by how much the
+    passage's beginning is shifted in it, and the longest verbatim stretch.
+
+    ``near`` holds the text around the passage's supposed place, with
+    ``MOST_SHIFT`` more words on either side.  Column d of the state is the
+    passage shifted by d - ``MOST_SHIFT``.  One number holds score, equal
+    words and first shift, so that the maximum settles all three.
+    """
+    width, score, equal = 2 * MOST_SHIFT + 1, 1 << 32, 1 << 8
+    best = np.tile(np.argsort(_shifts()), (len(near), 1)).astype(np.int64)
+    skipped = np.full_like(best, -(1 << 62))
+    run, longest = np.zeros((len(near), width), np.int32), np.zeros(len(near), np.int32)
+    for i in range(passages.shape[1]):
+        same = near[:, i:i + width] == passages[:, i:i + 1]
+        run = (run + 1) * same
+        np.maximum(longest, run.max(axis=1), out=longest)
+        skipped[:, :-1] = np.maximum(skipped[:, 1:], best[:, 1:] - SHIFT_COST * score)
+        skipped[:, -1] = -(1 << 62)
+        best = np.maximum(best + same * (score + equal), skipped)
+        best[:, 1:] = np.maximum(best[:, 1:], np.maximum.accumulate(best, axis=1)[:, :-1] - SHIFT_COST * score)
+    top = best.max(axis=1)
+    return top % score // equal, _shifts()[top % equal], longest
+
+
 class Index:
     """Passages and their seeds, by mask."""
 
@@ -61,7 +99,7 @@ class Index:
     def overlaps(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the passages it contains, with the word where each begins."""
         words = read_words(texts, ALPHANUMERIC)
-        owner, starts = words.text_of_word(), set()
+        owner, found = words.text_of_word(), [np.zeros((3, 0), np.int64)]
         for mask in self.masks:
             own = seeds(words.hashes, mask)
             at = np.flatnonzero(self.filters[mask][own >> np.uint64(64 - FILTER_BITS)])
@@ -69,15 +107,42 @@ class Index:
             hit = np.repeat(np.arange(len(at)), high - low)
             entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[hit]
             item, offset = self.places[mask][entry].T
-            starts.update(zip(owner[at[hit]].tolist(), item.tolist(), (at[hit] - offset).tolist()))
+            found.append(np.stack([owner[at[hit]], item, at[hit] - offset]))
+        text, item, start = np.concatenate(found, axis=1)
+        order = np.lexsort((start, text, item, np.diff(self.first)[item]))
+        text, item, start = text[order], item[order], start[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] != start[:-1])
+        return self._confirmed(words, text[new], item[new], start[new])
+
+    def _confirmed(self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> list[list[dict]]:
+        """The places, sorted by passage length, where the passage really stands."""
+        size, places, begin = np.diff(self.first)[item], [], 0
+        while begin < len(text):
+            end = min(len(text), begin + max(1, BLOCK_WORDS // int(size[begin])))
+            end = begin + max(1, int(np.searchsorted(size[begin:end], 2 * size[begin], "right")))
+            t, p, s, n = (x[begin:end] for x in (text, item, start, size))
+            step = np.arange(n[-1])
+            passages = np.where(step < n[:, None], self.hashes[np.minimum(self.first[p][:, None] + step, len(self.hashes) - 1)], np.uint64(1))
+            at = s[:, None] + np.arange(-MOST_SHIFT, n[-1] + MOST_SHIFT)
+            inside = (at >= words.first[t][:, None]) & (at < words.first[t + 1][:, None])
+            near = np.where(inside, words.hashes[np.clip(at, 0, len(words.hashes) - 1)], np.uint64(0))
+            least = np.maximum(LEAST_WORDS, LEAST_SHARE * n)
+            width = 2 * MOST_SHIFT + 1
+            present = sum((near[:, i:i + width] == passages[:, i:i + 1]).any(axis=1).astype(np.int64) for i in step)
+            able = np.flatnonzero(present >= np.minimum(least, VERBATIM_WORDS))
+            equal, shift, longest = align(near[able], passages[able])
+            sure = (equal >= least[able]) | (longest >= VERBATIM_WORDS)
+            able = able[sure]
+            places += zip(t[able].tolist(), p[able].tolist(), (-equal[sure]).tolist(), (s[able] + shift[sure]).tolist(), n[able].tolist())
+            begin = end
         out: list[list[dict]] = [[] for _ in range(len(words))]
-        for text, item, start in sorted(starts):
-            passage = self.hashes[self.first[item]:self.first[item + 1]]
-            begin, end = max(start, words.first[text]), min(start + len(passage), words.first[text + 1])
-            equal = int((words.hashes[begin:end] == passage[begin - start:end - start]).sum()) if begin < end else 0
-            if equal >= max(LEAST_WORDS, LEAST_SHARE * len(passage)):
-                out[text].append({"item_id": self.ids[item], "first_word": int(start - words.first[text]),
-                                  "n_words": len(passage), "n_equal": equal})
+        kept: dict[tuple[int, int], list[int]] = {}
+        for t, p, equal, s, n in sorted(places):
+            others = kept.setdefault((t, p), [])
+            if all(abs(s - other) >= min(n, MOST_SHIFT + 1) for other in others):
+                others.append(s)
+                out[t].append({"item_id": self.ids[p], "first_word": int(s - words.first[t]), "n_words": n, "n_equal": -equal})
         return out
 
 
