@@ -150,6 +150,15 @@ def test_excerpts_and_shifted_passages_are_found():
     assert overlaps("a b c d e", "a b c d e a b c d e") == [[(0, 5), (5, 5)]]
 
 
+@pytest.mark.parametrize("size", [5, 6, 7, 8, 9, 16, 17, 25, 59])
+def test_no_passage_with_half_its_words_is_missed(size):
+    random, passage = np.random.default_rng(size), [f"p{i}" for i in range(size)]
+    equal = max(5, (size + 1) // 2)
+    places = [set(random.permutation(size)[:equal]) for _ in range(300)] + [set(np.linspace(0, size - 1, equal).astype(int))]
+    texts = [" ".join(["t"] * 9 + [w if i in kept else "new" for i, w in enumerate(passage)] + ["t"] * 9) for kept in places]
+    assert overlaps(" ".join(passage), *texts) == [[(9, equal)]] * len(texts)
+
+
 def test_licences(spark):
     rows = [(0, "Under the MIT License, or the Apache license."), (1, None), (2, "apache, mit; license"),
             (3, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software")]

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from visitcast.llm.words import ALPHANUMERIC, Words, in_chunks, mix, read_words
 
-#: 1: the word is looked at, 0: it may be any word.
-MASKS = ("110110011", "101001111", "111010101")
+#: 1: the word is looked at, 0: it may be any word.  These are all ways to
+#: look at three of up to six words.  If half of a passage's words, and five at
+#: least, are in place, three of them lie within six words, so one mask hits.
+MASKS = tuple("1" + "".join("01"[i == middle] for i in range(1, last)) + "1" for last in range(2, 6) for middle in range(1, last))
 #: Shorter passages can't be told from chance and match nothing.
 LEAST_WORDS = 5
 #: A text contains a passage if it has this share of its words in order.
@@ -82,15 +84,12 @@ class Index:
     def __init__(self, ids: list, texts: list):
         words = read_words(pa.array(texts, pa.string()), ALPHANUMERIC)
         self.ids, self.hashes, self.first = ids, words.hashes, words.first
-        size = words.counts
-        span = len(MASKS[0])
-        short = sorted({int(n) for n in size if LEAST_WORDS <= n < span})
-        self.masks = {m: np.flatnonzero(size >= span) for m in MASKS} | {"1" * n: np.flatnonzero(size == n) for n in short}
-        self.filters, self.seeds, self.places = {}, {}, {}
-        for mask, items in self.masks.items():
-            found = [(seeds(self.hashes[self.first[i]:self.first[i + 1]], mask), i) for i in items]
-            every = np.concatenate([np.zeros(0, np.uint64), *[s for s, _ in found]])
-            place = np.concatenate([np.zeros((0, 2), np.int64), *[np.stack([np.full(len(s), i), np.arange(len(s))], 1) for s, i in found]])
+        item, self.filters, self.seeds, self.places = words.text_of_word(), {}, {}, {}
+        offset = np.arange(len(item)) - self.first[item]
+        for mask in MASKS:
+            every = seeds(self.hashes, mask)
+            whole = np.flatnonzero((words.counts[item] >= LEAST_WORDS)[:len(every)] & (item[:len(every)] == item[len(item) - len(every):]))
+            every, place = every[whole], np.stack([item[whole], offset[whole]], axis=1)
             order = np.argsort(every, kind="stable")
             self.seeds[mask], self.places[mask] = every[order], place[order]
             self.filters[mask] = np.zeros(1 << FILTER_BITS, bool)
@@ -100,7 +99,7 @@ class Index:
         """For each text the passages it contains, with the word where each begins."""
         words = read_words(texts, ALPHANUMERIC)
         owner, found = words.text_of_word(), [np.zeros((3, 0), np.int64)]
-        for mask in self.masks:
+        for mask in MASKS:
             own = seeds(words.hashes, mask)
             at = np.flatnonzero(self.filters[mask][own >> np.uint64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(self.seeds[mask], own[at], side) for side in ("left", "right"))
