@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from visitcast.llm import (components, decontaminate, fingerprints, language, licences, near_duplicates, packing,
+from visitcast.llm import (components, decontaminate, fingerprints, language, licences, near_duplicates, packing, queries,
                            setsketch, shards, token_files, tokens, toxicity, url_rules)
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -68,6 +68,14 @@ def test_fingerprints_estimate_containment(docs):
     assert by_id[35].near > 0.95 and by_id[31].near == 1
 
 
+def test_next_text_across_slices_of_long_ids(spark):
+    ids = [None, *sorted(set(np.random.default_rng(4).integers(-(1 << 62), 1 << 62, 9_000).tolist()))]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id bigint, text string")
+    got = {r.doc_id: r.next_text for r in queries.with_next_text(docs).collect()}
+    assert got == {i: f"text {j}" for i, j in zip(ids, ids[1:] + ids[:1])}
+    assert queries.with_next_text(docs.limit(0)).count() == 0
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     base = text(77, 80).split()
     edits = [(100 + i, " ".join(base[:70 - i] + ["new"] * (i % 3) + base[70 - i:])) for i in range(25)]

@@ -49,16 +49,23 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next_text``: the text of the next document by id; after the last
     comes the first.  Each slice of ids also gets the first document of the
-    slice after it, so no other exchange is needed."""
+    next slice that has any, so no other exchange is needed."""
     docs = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     bounds = slice_bounds(docs, "_key")
-    lowest = docs.agg(F.min("_key")).first()[0] or 0
-    copies = F.array(
-        F.struct(slice_of(F.col("_key"), bounds).alias("slice"), F.lit(0).alias("copy")),
-        F.when(slice_of(F.col("_key") - 1, bounds) < slice_of(F.col("_key"), bounds),
-               F.struct((slice_of(F.col("_key"), bounds) - 1).alias("slice"), F.lit(1).alias("copy"))),
-        F.when(F.col("_key") == lowest, F.struct(F.lit(len(bounds)).alias("slice"), F.lit(2).alias("copy"))))
-    order = Window.partitionBy("_at.slice").orderBy("_at.copy", "_key", F.crc32(text_bytes()))
+    own, crc = slice_of(F.col("_key"), bounds), F.crc32(text_bytes())
+    found = docs.groupBy(own.alias("slice")).agg(F.min(F.struct("_key", crc.alias("crc"))).alias("first")).collect()
+    firsts = {r["slice"]: r["first"] for r in sorted(found)}
+    before = dict(zip(firsts, [*list(firsts)[-1:], *firsts]))
+
+    def of_slice(values: dict[int, int]) -> Column:
+        numbers = ",".join(str(values.get(i, 0)) for i in range(len(bounds) + 1))
+        return F.get(F.split(F.lit(numbers), ",").cast("array<bigint>"), own)
+
+    is_first = ((F.col("_key") == of_slice({i: r["_key"] for i, r in firsts.items()}))
+                & (crc == of_slice({i: r["crc"] for i, r in firsts.items()})))
+    copies = F.array(F.struct(own.cast("long").alias("slice"), F.lit(0).alias("copy")),
+                     F.when(is_first, F.struct(of_slice(before).alias("slice"), F.lit(1).alias("copy"))))
+    order = Window.partitionBy("_at.slice").orderBy("_at.copy", "_key", crc)
     return (docs.withColumn("_at", F.explode(F.filter(copies, F.isnotnull)))
             .withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(order))
             .where(F.col("_at.copy") == 0).drop("_at", "_key"))
