@@ -45,10 +45,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the lowest document of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    extra = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the lowest by id.
+
+    Rows are told apart by a number of their own, as ids may be null or
+    repeated.  The numbers are stored, so that they stay the same in every use.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(lowest.alias("lowest")).select("lowest._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_unlearned_languages_and_encoded_texts_are_dropped(spark):
            (1_001, "12 !?", None), (1_002, None, None), (1_003, "мир дом вода лес " * 10, None), (1_004, speak(9_999, "x"), None)]
     docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {*range(400), 1_004}
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three = (speak(i, "x") for i in (1, 2, 3))
+    rows = [(5, one), (5, one), (None, two), (None, two), (7, one), (7, three), (3, two + " end"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(((r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()), key=str)
+    assert got == sorted([(5, one), (7, three), (3, two + " end"), (8, None), (8, None)], key=str)
