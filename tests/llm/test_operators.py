@@ -176,6 +176,17 @@ def test_licences(spark):
     assert got[2].named_places == [1] and got[3].named == [] and got[3].licences == ["mit"]
 
 
+def test_common_notices_and_short_names(spark):
+    want = {
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+        "SPDX-License-Identifier: Apache-2.0": ["apache"], "This work is under CC BY 4.0.": ["cc-by"], "CC BY-SA 4.0": ["cc-by-sa"],
+        "CC-BY-NC 4.0": ["cc-by-nc"], "Creative Commons Attribution-ShareAlike": ["cc-by-sa"], "CC0 1.0": ["cc0"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "GPL-3.0-or-later": ["gpl"], "cc was sent by mail": [], "apache has 2 or 0": [], "": []}
+    got = licences.scan(spark.createDataFrame([(t,) for t in want], "text string").withColumn("t", F.col("text"))).collect()
+    assert {r.t: r.licences for r in got} == want
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_tokenizers_own(name):
     from tokenizers import Tokenizer

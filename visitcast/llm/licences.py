@@ -3,8 +3,9 @@
 The index keeps, for every text, the places of words that licence templates
 use.  A template is looked up by the rarest word of its key phrase: each
 place of that word implies where the template would start.  The key phrase
-must stand there word for word; the rest of the template may be altered,
-and its share of matching words, rare words counting most, is the score.
+must stand there word for word; the rest of the template may be altered
+or shifted a little, and its share of matching words, rare words counting
+most, is the score.  Short names are found in the runs of adjacent words.
 """
 
 from __future__ import annotations
@@ -32,8 +33,32 @@ QUOTED = [
     ("cc-by-nc", "cc by nc", "cc by nc"),
 ]
 
+#: Label and short names or phrases, among them those of SPDX; any of them is enough.
+SHORT = [
+    ("mit", ["license identifier mit", "license mit"]),
+    ("apache", ["apache 2 0", "apache 1 1"]),
+    ("bsd", ["bsd 2 clause", "bsd 3 clause", "bsd license"]),
+    ("isc", ["isc license", "license identifier isc", "license isc"]),
+    ("gpl", ["gpl 2", "gpl 3", "gpl v2", "gpl v3", "gplv2", "gplv3"]),
+    ("lgpl", ["lgpl 2", "lgpl 3", "lgpl v2", "lgpl v3", "lgplv2", "lgplv3"]),
+    ("agpl", ["agpl 3", "agpl v3", "agplv3", "affero general public license"]),
+    ("mpl", ["mpl 1 1", "mpl 2 0"]),
+    ("epl", ["epl 1 0", "epl 2 0", "eclipse public license"]),
+    ("boost", ["bsl 1 0", "boost software license"]),
+    ("unlicense", ["license identifier unlicense", "license unlicense", "free and unencumbered software"]),
+    ("cc0", ["cc0", "creative commons zero"]),
+    ("cc-by", ["cc by", "creative commons attribution"]),
+    ("cc-by-sa", ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"]),
+    ("cc-by-nd", ["cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"]),
+    ("cc-by-nc", ["creative commons attribution noncommercial", "creative commons attribution non commercial"]),
+]
+#: After one of these words a label's names mean another licence.
+OTHERWISE = {"cc-by": ["nc", "nd", "sa", "noncommercial", "non", "noderivatives", "noderivs", "no", "sharealike", "share"]}
+
 WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
 LEAST_SHARE = 0.6
+#: Words after the key phrase may stand so many places from their own, as after a left-out "or".
+MOST_SHIFT = 1
 
 
 def word_index(docs: DataFrame, text: str, vocabulary: list[str]) -> DataFrame:
@@ -64,29 +89,43 @@ def template_places(key: str, sentence: str, weights: dict[str, float]) -> Colum
     by_weight = sorted(range(len(words)), key=lambda i: -weights[words[i]])
     rare, *rest = [i for i in by_weight if i < size]
     there = lambda start, i: F.exists("postings", lambda p: (p["place"] == start + i) & (p["word"] == words[i]))
+    near = lambda start, i: F.exists("postings", lambda p: (F.abs(p["place"] - start - i) <= MOST_SHIFT) & (p["word"] == words[i]))
     starts = F.transform(F.filter("postings", lambda p: p["word"] == words[rare]), lambda p: p["place"] - rare)
     followed = lambda starts, i: F.filter(starts, lambda s: there(s, i))
     for i in rest:
         starts = followed(starts, i)
     total = sum(weights[w] for w in words)
     sure = sum(weights[w] for w in words[:size])
-    found = lambda s: sum((F.when(there(s, i), weights[words[i]]).otherwise(0.0) for i in range(size, len(words))), F.lit(sure))
+    found = lambda s: sum((F.when(near(s, i), weights[words[i]]).otherwise(0.0) for i in range(size, len(words))), F.lit(sure))
     return F.transform(starts, lambda s: F.struct(s.alias("place"), F.least(found(s) / total, F.lit(1.0)).alias("share")))
 
 
+def short_names() -> Column:
+    """Labels of all short names, from the postings written as one
+    line in which a bar stands wherever other words were left out."""
+    spaced = lambda p, i: F.concat(F.when((i > 0) & (F.try_element_at("postings", F.greatest(i, F.lit(1)))["place"] == p["place"] - 1), " ")
+                                   .otherwise(" | "), p["word"])
+    line = F.concat(F.array_join(F.transform("postings", spaced), ""), F.lit(" "))
+    unless = lambda label: f"(?!({'|'.join(OTHERWISE[label])}) )" if label in OTHERWISE else ""
+    return F.transform(F.array(line), lambda line: F.filter(F.array(*[
+        F.when(line.rlike(f" ({'|'.join(names)}) {unless(label)}"), label) for label, names in SHORT]), F.isnotnull))[0]
+
+
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Scan every text for licences; all other columns are kept.
 
     Adds ``n_words``; ``named_places``, first words of all places where a
     phrase of ``NAMED`` stands; ``named`` and ``licences``, the sorted
-    distinct labels of those phrases and of all templates; and
-    ``licence_score``, the highest share of a template found (0: none).
+    distinct labels of those phrases, and of all templates and short names;
+    and ``licence_score``, the highest share of a template found (0: none,
+    1: also for a short name).
     ``docs`` should hold the text and few other columns: the index is stored,
     without the text.  Existing columns of these names are replaced.
     """
     vocabulary = sorted({w for _, phrase in NAMED for w in phrase.split()}
                         | {w for _, _, sentence in QUOTED for w in sentence.split()})
-    index = stored(word_index(docs, text, vocabulary).drop(text), "licence-words")
+    short = {w for _, names in SHORT for name in names for w in name.split()} | {w for after in OTHERWISE.values() for w in after}
+    index = stored(word_index(docs, text, sorted(short.union(vocabulary))).drop(text), "licence-words")
     weights = word_weights(index, vocabulary)
     enough = lambda places: F.filter(places, lambda p: p["share"] >= LEAST_SHARE)
     named = [(label, template_places(phrase, phrase, weights)) for label, phrase in NAMED]
@@ -95,8 +134,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
         *[F.when(F.size(f"_{i}") > 0, label) for i, (label, _) in found]), F.isnotnull)))
     every = list(enumerate(named + quoted))
     columns = [f"_{i}" for i, _ in every]
-    return (index.withColumns({f"_{i}": places for i, (_, places) in every})
+    return (index.withColumns({f"_{i}": places for i, (_, places) in every} | {"_short": short_names()})
             .withColumn("named_places", F.sort_array(F.transform(F.concat(*columns[: len(NAMED)]), lambda p: p["place"])))
-            .withColumn("named", labels(every[: len(NAMED)])).withColumn("licences", labels(every))
-            .withColumn("licence_score", F.coalesce(F.array_max(F.transform(F.concat(*columns), lambda p: p["share"])), F.lit(0.0)))
-            .drop("postings", *columns))
+            .withColumn("named", labels(every[: len(NAMED)])).withColumn("licences", F.sort_array(F.array_union(labels(every), "_short")))
+            .withColumn("licence_score", F.when(F.size("_short") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform(F.concat(*columns), lambda p: p["share"])), F.lit(0.0))))
+            .drop("postings", "_short", *columns))
