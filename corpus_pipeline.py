@@ -19,7 +19,7 @@ from visitcast.llm.storage import stored
 
 
 #: A text stays if its words are in its main language with this mean chance.
-#: Of 3,300 held-out clean documents in four languages the lowest had 0.504;
+#: Of 3,358 held-out documents in four languages the lowest had 0.504;
 #: most texts in a language not learned, and encoded ones, lie below.
 LEAST_LANGUAGE_SCORE = 0.5
 
