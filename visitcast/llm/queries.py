@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitcast.llm import (decontaminate, fingerprints, language, licences, near_duplicates, packing, shards,
-                           token_files, tokens, toxicity, url_rules)
+from visitcast.llm import (byte_pairs, decontaminate, fingerprints, language, licences, near_duplicates, packing,
+                           reversed_search, shards, token_files, tokens, toxicity, url_rules)
 from visitcast.llm.order import slice_bounds, slice_of
 from visitcast.llm.storage import new_path
 
@@ -155,3 +155,19 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every piece of every document and its place in sequences of 4,096 tokens."""
     packed = packing.pack(read(spark, source_dir, "documents"), tokens.encoder(tokenizer_file("word_bpe_49k.json")))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def byte_pair_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with checksums of
+    its ids and of the bytes they decode to."""
+    encode, decode = byte_pairs.codec(tokenizer_file("byte_bpe_50k.tiktoken"))
+    # Spark would otherwise encode once for the ids and again for decoding them.
+    docs = read(spark, source_dir, "documents").select("doc_id", encode.asNondeterministic()("text").alias("ids"))
+    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spelled.cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return reversed_search.search(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
