@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -38,7 +39,7 @@ def texts():
 
 def test_ids_equal_encoding_each_match_whole(pairs, whole):
     for text in texts():
-        ids = pairs.encode(text).tolist()
+        ids = np.frombuffer(pairs.encode(text), np.int32).tolist()
         assert ids == whole(text), text[:50]
         assert pairs.decode(ids) == text.encode()
 

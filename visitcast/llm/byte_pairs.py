@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 #: Splits a text into the strings that are encoded one by one (the pattern published with the vocabulary).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Strings, halves and windows of each kind whose tokens a process keeps, at about 200 bytes each.
-KEPT = 300_000
+KEPT = 100_000
 #: Longer ones are rare and not kept.
 KEPT_LENGTH = 32
 
@@ -44,8 +44,9 @@ class BytePairs:
         self.split = regex.compile(pattern).findall
         self.words, self.halves, self.windows = _Kept(self._word), _Kept(self._half), _Kept(self._window)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.words.__getitem__, self.split(text))), np.int32)
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers, one after the other."""
+        return b"".join(map(self.words.__getitem__, self.split(text)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """Bytes of the ids: those of both halves, one after the other."""
@@ -156,8 +157,8 @@ def codec(path: str, pattern: str = PATTERN) -> tuple[Callable, Callable]:
     def encode(texts: pa.Array) -> pa.Array:
         pairs = _loaded_pairs(content, pattern)
         ids = [pairs.encode(t.as_py() or "") for t in texts]
-        first = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        first = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+        return pa.ListArray.from_arrays(first, pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
