@@ -27,8 +27,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 #: Splits a text into the strings that are encoded one by one (the pattern published with the vocabulary).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Strings, halves and windows of each kind whose tokens a process keeps, at about 200 bytes each.
-KEPT = 100_000
+#: New strings, halves or windows after which a process forgets those not used since as many before, at about 200 bytes each.
+KEPT = 70_000
 #: Longer ones are rare and not kept.
 KEPT_LENGTH = 32
 
@@ -78,8 +78,8 @@ class BytePairs:
         a = b = 1
         while True:
             window = self.windows[left[-a:] + right[:b]]
-            wider_left = a < len(left) and self._differ(left[-a - 1], window[0])
-            wider_right = b < len(right) and self._differ(window[-1], right[b])
+            wider_left = window[0] != left[-a] and a < len(left) and self._differ(left[-a - 1], window[0])
+            wider_right = window[-1] != right[b - 1] and b < len(right) and self._differ(window[-1], right[b])
             if not wider_left and not wider_right:
                 return left[:-a] + window + right[b:]
             a, b = min(len(left), a << wider_left), min(len(right), b << wider_right)
@@ -115,16 +115,20 @@ class BytePairs:
 
 
 class _Kept(dict):
-    """Results by key, computed when first asked for; emptied when full."""
+    """Results by key, computed when first asked for.  When full, they are
+    set aside, and only those asked for again come back."""
 
     def __init__(self, compute: Callable):
         super().__init__()
-        self.compute = compute
+        self.compute, self.aside = compute, {}
 
     def __missing__(self, key):
-        found = self.compute(key)
+        found = self.aside.get(key)
+        if found is None:
+            found = self.compute(key)
         if len(key) <= KEPT_LENGTH:
             if len(self) >= KEPT:
+                self.aside = dict(self)
                 self.clear()
             self[key] = found
         return found
