@@ -94,6 +94,6 @@ def test_strict_recovery_fails_without_writing_and_bulk_load_quarantines(spark,
     status = {r["file_name"]: r["status"] for r in
               L.bulk_load_validated(wh, frame(spark, bad, schemas.ARCHIVE_LINES)).collect()}
     assert status == {"a.csv": "ok", "b.csv": "bad_date"}
-    q = wh.read_plain(L.ARCHIVE_QUARANTINE).collect()
+    q = wh.read_appended(L.ARCHIVE_QUARANTINE).collect()
     assert [(r["file_name"], r["status"]) for r in q] == [("b.csv", "bad_date")]
     assert WH.read_tourism(wh).count() == 1

@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from visitcast.plans import loads, tuning, warehouse
+from visitcast.plans import fetches, loads, tuning, warehouse
 from visitcast.sources.tables import Sources, Warehouse
 
 
@@ -28,12 +28,15 @@ def _day(text: str) -> dt.date:
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="visitcast")
-    ap.add_argument("job", choices=["seed", "refresh", "visitors", "weather", "backfill", "recover"])
+    ap.add_argument("job", choices=["seed", "refresh", "visitors", "weather", "backfill", "recover", "correct", "fetch-visitors",
+                                    "fetch-weather"])
     ap.add_argument("--source")
     ap.add_argument("--warehouse", required=True)
     ap.add_argument("--day", type=_day)
     ap.add_argument("--first", type=_day)
     ap.add_argument("--last", type=_day)
+    ap.add_argument("--url", help="address of the API")
+    ap.add_argument("--key-env", help="environment variable that holds the API's key on the executors")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"visitcast-{args.job}").getOrCreate()
     if args.source:
@@ -53,6 +56,12 @@ def main(argv=None) -> None:
                        args.first, args.last).show(truncate=False)
     elif args.job == "recover":
         loads.recover_visitors_from_archive(wh, src.archive_lines)
+    elif args.job == "correct":
+        loads.correct_loaded_days(wh, src.visitor_pages)
+    elif args.job == "fetch-visitors":
+        fetches.fetch_visitors(wh, fetches.visitor_days(spark, args.first, args.last, args.url), key_env=args.key_env)
+    elif args.job == "fetch-weather":
+        fetches.fetch_forecasts(wh, fetches.forecast_calls(spark, args.first, args.last, args.url), key_env=args.key_env)
 
 
 if __name__ == "__main__":

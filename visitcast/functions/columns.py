@@ -106,6 +106,19 @@ def round_whole(x) -> Column:
     return F.round(v + F.signum(v) * F.lit(HALF_NUDGE), 0).cast("double")
 
 
+def whole_json(text) -> Column:
+    """The text if it is one valid JSON value, else NULL.
+
+    Spark's JSON functions stop at the end of the value and ignore what
+    follows.  So the text is read as the first entry of a list, after which
+    exactly one known entry must come.
+    """
+    t = _c(text)
+    entries = F.from_json(F.concat(F.lit("["), t, F.lit(',"end"]')), "array<string>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.slice(entries, 2, 2) == F.array(F.lit("end")), t)
+
+
 def payload_items(body, item_schema) -> Column:
     """``response.body.items.item`` of a JSON payload as an array of
     structs; NULL when the body is not JSON or ``items`` is not an object."""

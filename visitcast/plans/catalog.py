@@ -132,6 +132,13 @@ def csv_bulk_load_validated(spark: SparkSession, source_dir: str) -> DataFrame:
                                  Sources(spark, source_dir).archive_lines)
 
 
+def weather_pages_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One typed reading per complete forecast call, from its raw pages; the
+    other calls are logged with a reason."""
+    log = L.log_forecast_calls(new_warehouse(spark, "forecast-pages"), Sources(spark, source_dir).weather_pages)
+    return WF.typed_readings(log, "request_id", "run_date", "items")
+
+
 # Diagnostics ---------------------------------------------------------------
 
 def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,6 +301,16 @@ def gap_fill_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.gap_fill_weather(WF.type_items(Sources(spark, source_dir).weather_items))
 
 
+def expected_visitors_by_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors to expect per district and forecast day."""
+    s = Sources(spark, source_dir)
+    geo = _geo(s)
+    places = geo.dim_side(geo.dim().where("cityNm is not null and signguNm is not null")
+                          .select("spotName", "cityNm", "signguNm").distinct())
+    forecasts = R.district_forecasts(s.weather_requests, WF.type_items(s.weather_items), places)
+    return R.expected_visitors(forecasts, _summary(s))
+
+
 # Jobs that write ------------------------------------------------------------
 #
 # Each runs in a new warehouse under the session's shared directory, seeded
@@ -358,6 +375,23 @@ def reload_seeds(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.reload_seeds(wh, {n: getattr(s, n) for n in WH.LOOKUPS})
 
 
+def reload_lookup_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "lookups")
+    return L.reload_lookup_files(wh, s.lookup_lines)
+
+
+def load_archive_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    s, wh = _seeded(spark, source_dir, "drop")
+    return L.load_archive_drop(wh, s.archive_drop_lines)
+
+
+def correct_loaded_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct a warehouse that was built before the pages came."""
+    s, wh = _seeded(spark, source_dir, "correct")
+    WH.refresh_warehouse(wh)
+    return L.correct_loaded_days(wh, s.visitor_pages)
+
+
 def backfill_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill the 30 run days ending at the latest usable visitor day."""
     s, wh = _seeded(spark, source_dir, "backfill")

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitcast import schemas
 from visitcast.functions import day_key, parse_day
-from visitcast.operators.quality import dedupe, validate_spot_catalogue
+from visitcast.operators.quality import dedupe, multiset_diff, validate_spot_catalogue
 from visitcast.plans import warehouse as W
 from visitcast.sources import archive as A
+from visitcast.sources import lookups as LU
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
 from visitcast.sources.tables import Warehouse
@@ -24,6 +25,7 @@ from visitcast.sources.tables import Warehouse
 ARCHIVE = "visitor_archive"
 ARCHIVE_QUARANTINE = "archive_quarantine"
 PAGE_QUARANTINE = "visitor_page_quarantine"
+FORECAST_LOG = "weather_call_log"
 
 
 class NoUsableData(RuntimeError):
@@ -117,8 +119,69 @@ def bulk_load_validated(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return parsed
 
 
+def load_archive_drop(wh: Warehouse, lines: DataFrame, refresh: bool = True) -> DataFrame:
+    """Load archive files handed in later, each whole or not at all: one bad
+    line refuses its file, and the others go on.  Refused lines are set apart
+    with their reason.  Returns a report with one row per file.
+
+    All accepted files reach the visitor table in one step."""
+    path = wh.path(f"_staging/drop-{_version()}")
+    A.parse_archive_lines(lines, spaces_are_data=True).write.parquet(path)
+    parsed = wh.spark.read.parquet(path)
+    bad = F.col("status") != A.OK
+    files = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in (A.EXTRA_FIELD, A.BAD_DATE, A.BAD_COUNT)],
+        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"), F.sum("touNum").alias("visitors"))
+    clean = F.col("first_bad_line").isNull()
+    report = lines.select("file_name").distinct().join(files, "file_name", "left").select(
+        "file_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", A.EXTRA_FIELD, A.BAD_DATE, A.BAD_COUNT)],
+        "first_bad_line", F.when(clean, F.coalesce("lines", F.lit(0))).otherwise(0).cast("long").alias("loaded_rows"),
+        F.when(clean, F.col("visitors")).alias("visitors"))
+    wh.append(lines.join(parsed.where(bad).select("file_name", "line_no", "status").distinct(), ["file_name", "line_no"]),
+              ARCHIVE_QUARANTINE)
+    refused = parsed.where(bad).select("file_name").distinct()
+    accepted = parsed.join(refused, "file_name", "left_anti").select(*schemas.TOURISM_COLUMNS)
+    if accepted.limit(1).count():
+        replace_visitors_via_archive(wh, W.read_tourism(wh).unionByName(accepted))
+    if refresh:
+        W.refresh_warehouse(wh)
+    return report
+
+
+def correct_loaded_days(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Bring revised visitor counts into days that are already loaded.
+
+    A delivered row replaces all rows of its day, district and class, and adds
+    what was missing so far.  Only days whose rows really change are rewritten,
+    in the fact and in both marts; a second run finds none.  The days are
+    reopened before the visitor table changes, so a run after a stop anywhere
+    completes the correction.  Returns the mart over all classes."""
+    old = W.read_tourism(wh)
+    path = wh.path(f"_staging/corrections-{_version()}")
+    # The table's days are bounded by the calendar.
+    loaded = F.broadcast(old.select("baseYmd").distinct())
+    VF.parse_visitor_pages(pages).select(*schemas.TOURISM_COLUMNS).join(loaded, "baseYmd", "left_semi").write.parquet(path)
+    revised = wh.spark.read.schema(schemas.TOURISM).parquet(path)
+    key = ["baseYmd", "signguCode", "touDivNm"]
+    known = old.join(revised.select(*key).distinct(), key, "left_semi")
+    changed = multiset_diff(known, revised, schemas.TOURISM_COLUMNS)
+    days = [r["baseYmd"] for r in changed.select("baseYmd").distinct().collect()]
+    if days:
+        W.FactTable(wh).reopen(days)
+        new = revised.where(F.col("baseYmd").isin(days))
+        replace_visitors_via_archive(wh, old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new))
+    return W.refresh_warehouse(wh)
+
+
 # Weather ------------------------------------------------------------------
 
+def log_forecast_calls(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Judge every forecast call by its raw pages and keep the verdicts: a
+    call that is not complete stands in the log with its reason."""
+    return wh.spark.read.parquet(wh.append(WF.judge_calls(pages), FORECAST_LOG))
+
+
 def weather_batch(requests: DataFrame, items: DataFrame, run_day: datetime.date) -> DataFrame:
     """Last item of every successful call of one run day, typed."""
     day_requests = requests.where(F.col("run_date") == F.lit(run_day))
@@ -149,14 +212,10 @@ def ingest_weather_daily(wh: Warehouse, requests: DataFrame, items: DataFrame,
 
 # Seeds ----------------------------------------------------------------------
 
-SEED_SCHEMAS = {"korea_dept": schemas.KOREA_DEPT, "signgu": schemas.SIGNGU,
-                "tourist_spot": schemas.TOURIST_SPOT}
-
-
 def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A lookup seed file: headed UTF-8 CSV (a leading byte-order mark is
     dropped), read with the table's declared schema so codes stay text."""
-    return spark.read.schema(SEED_SCHEMAS[name]).options(
+    return spark.read.schema(LU.SCHEMAS[name]).options(
         header="true", encoding="UTF-8", mode="FAILFAST").csv(path)
 
 
@@ -181,6 +240,16 @@ def reload_seeds(wh: Warehouse, seeds: dict[str, DataFrame], refresh: bool = Tru
                                     "table string, rows bigint")
 
 
+def reload_lookup_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace the three lookup tables by a new edition given as lines of CSV
+    files, then refresh the warehouse.  Readers see all three old tables or
+    all three new ones; a file that can't be read leaves them as they are.
+    Returns the spot dimension."""
+    wh.replace_together({name: LU.read_lookup(lines, name) for name in W.LOOKUPS})
+    W.refresh_warehouse(wh)
+    return W.read_dim(wh)
+
+
 # Clean copies ---------------------------------------------------------------
 
 def write_clean_copy(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:

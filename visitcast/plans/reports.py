@@ -308,3 +308,51 @@ def gap_fill_weather(typed_items: DataFrame) -> DataFrame:
         .join(fills, ["request_id", "item_no"])
     return out.select("request_id", "item_no", "spotName", "tm", "th3_filled",
                       (F.col("th3").isNull() & F.col("th3_filled").isNotNull()).alias("filled"))
+
+
+# Temperature band (degrees) within which two days count as similar.
+BAND = 5
+
+
+def _weather_kind():
+    """Temperature band and rainy side of a day; either may be NULL."""
+    return [F.floor(F.col("th3") / BAND).alias("band"), (F.col("pop") >= WET_MIN_POP).alias("wet")]
+
+
+def district_forecasts(requests: DataFrame, items: DataFrame, places: DataFrame) -> DataFrame:
+    """Mean forecast temperature and rain chance per district and day, from
+    the latest run day that covers it.  ``places`` has each spot once per
+    district.  Items are summed per call, spot and day before they meet it."""
+    sums = [c for m in ("th3", "pop") for c in (F.sum(m).alias(f"s_{m}"), F.count(m).alias(f"c_{m}"))]
+    totals = [F.sum(c).alias(c) for c in ("s_th3", "c_th3", "s_pop", "c_pop")]
+    by_call = items.where("tm is not null").groupBy("request_id", "spotName", F.to_date("tm").alias("day")).agg(*sums)
+    by_run = by_call.join(requests.select("request_id", "run_date"), "request_id") \
+        .groupBy("spotName", "day", "run_date").agg(*totals) \
+        .join(places, "spotName").groupBy(*DISTRICT, "day", "run_date").agg(*totals)
+    return by_run.groupBy(*DISTRICT, "day").agg(F.max(F.struct("run_date", "s_th3", "c_th3", "s_pop", "c_pop")).alias("last")) \
+        .select(*DISTRICT, "day", "last.run_date", F.try_divide("last.s_th3", "last.c_th3").alias("th3"),
+                F.try_divide("last.s_pop", "last.c_pop").alias("pop"))
+
+
+def expected_visitors(forecasts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Visitors to expect per district and forecast day: the mean of its
+    earlier days, and of those with similar weather.
+
+    Forecasts and past days of a district are lined up by date, and running
+    sums up to the day before give both means, so no forecast is paired with
+    every past day.  A window holds one district's days."""
+    past = summary.where("visitors is not null").select(
+        *DISTRICT, F.col("baseYmd").alias("day"), F.lit(None).cast("date").alias("run_date"), "th3", "pop", "visitors")
+    days = past.unionByName(forecasts.withColumn("visitors", F.lit(None).cast("double")), allowMissingColumns=True) \
+        .select("*", *_weather_kind())
+
+    def before(*keys):
+        return Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+
+    known = F.col("band").isNotNull() & F.col("wet").isNotNull()
+    every, similar = before(*DISTRICT), before(*DISTRICT, "band", "wet")
+    return days.select(
+        *DISTRICT, "day", "run_date", "th3", "pop", F.count("visitors").over(every).alias("past_days"),
+        F.avg("visitors").over(every).alias("usual"),
+        F.when(known, F.count("visitors").over(similar)).otherwise(0).alias("similar_days"),
+        F.when(known, F.avg("visitors").over(similar)).alias("expected")).where("run_date is not null and past_days > 0")

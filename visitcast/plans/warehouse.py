@@ -7,7 +7,8 @@ visible once committed); the fact and each mart version are partitioned by
 overwrite.  Days being written to the fact are first recorded in a marker
 table; a restart treats marked days as not loaded and rewrites them.  A
 small day manifest, updated before the mark is cleared, lists the stored
-days, so finding what is loaded never opens the fact's files.
+days, so finding what is loaded never opens the fact's files.  Days whose
+marts are still to be computed are listed likewise.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ DIM, FACT, BY_CITY, BY_CITY_TOTAL = ("dim_tourist_spot", "fact_tour_weather", "b
 LOOKUPS = ("korea_dept", "signgu", "tourist_spot")
 # The dimension version that both marts were built with.
 MARTS_DIM = "marts_dim_version"
+# Days that the fact has changed since the marts were computed.
+MARTS_DUE = "marts_due_days"
 _DAYS = "baseYmd date"
 
 
@@ -39,6 +42,16 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _write_day_list(wh: Warehouse, days, name: str) -> None:
+    """A small table of days, bounded by the calendar, in one file."""
+    wh.replace(wh.spark.createDataFrame([(d,) for d in sorted(days)], _DAYS).coalesce(1), name)
+
+
+def _day_list(wh: Warehouse, name: str) -> set:
+    df = wh.read(name)
+    return set() if df is None else {r["baseYmd"] for r in df.collect()}
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this job created."""
     jvm = spark.sparkContext._jvm
@@ -89,6 +102,10 @@ class FactTable:
         """Days whose load committed: stored days not marked in progress."""
         return self.stored_days().join(F.broadcast(self.days_in_progress()), "baseYmd", "left_anti")
 
+    def reopen(self, days) -> None:
+        """Let the next load rewrite these days, although they are loaded."""
+        _write_day_list(self.wh, set(days) | _day_list(self.wh, self.loading), self.loading)
+
     def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
         # The staged copy pins the rows of this load (its inputs may change
         # while it runs) and keeps the write from reading its own target.
@@ -102,19 +119,16 @@ class FactTable:
         """Mark the days, rewrite them, record them in the day manifest, and
         only then clear the mark; a stop at any point leaves them marked,
         so the next load redoes them."""
-        # Marker and manifest hold one row per day (bounded by the calendar):
-        # one file each.  The stored days are read before the rewrite.
+        # The stored days are read before the rewrite.
         before = {r["baseYmd"] for r in self.stored_days().collect()}
-        marked = self.spark.createDataFrame([(d,) for d in days], _DAYS).coalesce(1)
-        self.wh.replace(marked, self.loading)
+        _write_day_list(self.wh, days, self.loading)
         if stop_after_rows is not None:
             self.wh.overwrite_days(stop_after_rows(staged), self.path)
             raise FactLoadInterrupted(f"load stopped with {len(days)} days in progress")
         self.wh.overwrite_days(staged, self.path)
-        manifest = sorted(before | set(days))
-        self.wh.replace(self.spark.createDataFrame([(d,) for d in manifest], _DAYS).coalesce(1),
-                        self.manifest)
-        self.wh.replace(_empty(self.spark, _DAYS).coalesce(1), self.loading)
+        _write_day_list(self.wh, before | set(days), self.manifest)
+        _write_day_list(self.wh, _day_list(self.wh, MARTS_DUE) | set(days), MARTS_DUE)
+        _write_day_list(self.wh, [], self.loading)
 
     def update(self, batch: DataFrame, stop_after_rows=None) -> FactUpdate:
         """Add the batch rows of days not yet loaded; loaded days stay frozen,
@@ -209,7 +223,7 @@ def read_tourism(wh: Warehouse) -> DataFrame:
 
 
 def read_weather(wh: Warehouse) -> DataFrame:
-    df = wh.read_plain("weather_info", schemas.WEATHER_INFO)
+    df = wh.read_appended("weather_info", schemas.WEATHER_INFO)
     return df if df is not None else _empty(wh.spark, schemas.WEATHER_INFO)
 
 
@@ -232,6 +246,7 @@ def refresh_marts_for_days(wh: Warehouse, days: list, geo: M.Geography | None =
     wh.overwrite_days(staged, cur_city)
     wh.overwrite_days(M.mart_by_city_total(staged), cur_total)
     _delete_own(wh.spark, spath)
+    _write_day_list(wh, _day_list(wh, MARTS_DUE) - set(days), MARTS_DUE)
 
 
 def rebuild_marts(wh: Warehouse, geo: M.Geography) -> None:
@@ -240,6 +255,8 @@ def rebuild_marts(wh: Warehouse, geo: M.Geography) -> None:
     fact = FactTable(wh).read_or_empty()
     wh.replace(M.mart_by_city(fact, geo), BY_CITY, partition_by=["baseYmd"])
     wh.replace(M.mart_by_city_total(read_by_city(wh)), BY_CITY_TOTAL, partition_by=["baseYmd"])
+    if _day_list(wh, MARTS_DUE):
+        _write_day_list(wh, [], MARTS_DUE)
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -247,13 +264,6 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return multiset_diff(a, b, a.columns).limit(1).count() == 0
 
 
-def _days_without_marts(wh: Warehouse, fact: FactTable) -> list:
-    """Fact days that a stopped run left out of either mart."""
-    days = fact.stored_days()
-    in_both = read_by_city(wh).select("baseYmd").intersect(read_by_city_total(wh).select("baseYmd"))
-    return [r["baseYmd"] for r in days.join(in_both, "baseYmd", "left_anti").collect()]
-
-
 def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
                       extra_weather: DataFrame | None = None) -> DataFrame:
     """The transform run, in order: spot dimension, incremental fact,
@@ -282,12 +292,12 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     if extra_visitors is not None:
         visitors = visitors.unionByName(extra_visitors)
     fact = FactTable(wh)
-    added = fact.update(fact.new_rows(weather, visitors, geo))
+    fact.update(fact.new_rows(weather, visitors, geo))
     if marts_stale or wh.current(BY_CITY_TOTAL) is None:
         rebuild_marts(wh, geo)
         wh.replace(wh.spark.createDataFrame([(wh.current(DIM),)], "version string").coalesce(1), MARTS_DIM)
     else:
-        refresh_marts_for_days(wh, sorted(set(added.days) | set(_days_without_marts(wh, fact))), geo)
+        refresh_marts_for_days(wh, sorted(_day_list(wh, MARTS_DUE)), geo)
     return read_by_city_total(wh)
 
 

@@ -45,6 +45,10 @@ WEATHER_ITEMS = _struct(("request_id", L), ("course_id", I), ("item_no", I),
                         ("spotName", S), ("spotAreaName", S), ("th3", S),
                         ("ws", S), ("sky", S), ("rhm", S), ("pop", S))
 
+WEATHER_PAGES = _struct(("request_id", L), ("page_no", I), ("course_id", I),
+                        ("run_date", DT), ("base_time", S), ("num_rows", I),
+                        ("fetched_at", TS), ("http_status", I), ("body", S))
+
 # Items of the visitor API payload; every field arrives as text.
 VISITOR_ITEM = _struct(("signguCode", S), ("signguNm", S), ("daywkDivCd", S),
                        ("daywkDivNm", S), ("touDivCd", S), ("touDivNm", S),

@@ -10,8 +10,11 @@ read with declared schemas.  The warehouse keeps three kinds of table:
 * day-partitioned tables (the fact, and each mart version): whole days are
   rewritten with dynamic partition overwrite, which swaps a day's folder
   only at job commit;
-* appended tables (the weather table): each append is one job whose files
-  appear at job commit.
+* appended tables (the weather table, raw answers, quarantines): each append
+  is a folder of its own that readers take in once its write has committed.
+
+Replaced tables can also switch together: their new versions share a name,
+and one marker written after the last of them makes all visible at once.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ SOURCE_SCHEMAS = {
     "archive_lines": schemas.ARCHIVE_LINES,
     "weather_requests": schemas.WEATHER_REQUESTS,
     "weather_items": schemas.WEATHER_ITEMS,
+    "weather_pages": schemas.WEATHER_PAGES,
+    "lookup_lines": schemas.ARCHIVE_LINES,
+    "archive_drop_lines": schemas.ARCHIVE_LINES,
 }
 
 
@@ -87,15 +93,28 @@ def new_version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# Ending of version names that tables share, and the folder of their markers.
+TOGETHER = "-together"
+SWITCHES = "_switches"
+
+
 def committed_version(spark: SparkSession, table_path: str) -> str | None:
     """Newest version folder of a replaced table whose write committed."""
+    root = table_path.rpartition("/")[0]
     for name in sorted((c for c in _children(spark, table_path) if c.startswith("v")),
                        reverse=True):
-        if path_exists(spark, f"{table_path}/{name}/_SUCCESS"):
+        marker = f"{root}/{SWITCHES}/{name}" if name.endswith(TOGETHER) else f"{table_path}/{name}/_SUCCESS"
+        if path_exists(spark, marker):
             return f"{table_path}/{name}"
     return None
 
 
+def committed_batches(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of an appended table whose write committed, in one listing."""
+    fs, p = _hadoop_path(spark, f"{table_path}/v*/_SUCCESS")
+    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(p) or [])
+
+
 class Warehouse:
     """Stored tables under one root folder (shared storage on a cluster)."""
 
@@ -119,6 +138,15 @@ class Warehouse:
         w.save(target)
         return target
 
+    def replace_together(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables at once: readers see all old versions until
+        the last write has ended, then all new ones."""
+        version = new_version_name() + TOGETHER
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
+        fs, marker = _hadoop_path(self.spark, f"{self.path(SWITCHES)}/{version}")
+        fs.create(marker, False).close()
+
     def current(self, name: str) -> str | None:
         return committed_version(self.spark, self.path(name))
 
@@ -144,13 +172,19 @@ class Warehouse:
             r = r.schema(schema)
         return r.parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        if partition_by:
-            df = rebalance(df, *partition_by)
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+    def append(self, df: DataFrame, name: str) -> str:
+        """Add ``df`` as a batch, whole or not at all; returns its folder."""
+        return self.replace(df, name)
+
+    def read_appended(self, name: str, schema=None) -> DataFrame | None:
+        """All batches of an appended table, or None."""
+        batches = committed_batches(self.spark, self.path(name))
+        if not batches:
+            return None
+        r = self.spark.read
+        if schema is not None:
+            r = r.schema(schema)
+        return r.parquet(*batches)
 
     def overwrite_days(self, df: DataFrame, path: str, day_col: str = "baseYmd") -> None:
         """Rewrite exactly the day partitions present in ``df``."""

@@ -8,7 +8,7 @@ gathers in one task).
 
 from pyspark.sql import DataFrame, functions as F
 
-from visitcast.functions import last_item, parse_tm, payload_items, to_double, to_int
+from visitcast.functions import last_item, parse_tm, payload_items, to_double, to_int, whole_json
 from visitcast.schemas import WEATHER_COLUMNS
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
@@ -77,3 +77,52 @@ def last_items_of_responses(responses: DataFrame) -> DataFrame:
         "course_id", "run_date", parse_tm("tm").alias("tm"), "thema", "courseAreaId", "spotName",
         "spotAreaName", to_double("th3").alias("th3"), to_double("ws").alias("ws"),
         to_int("sky").alias("sky"), to_int("rhm").alias("rhm"), to_int("pop").alias("pop"))
+
+
+# Why a call is not complete.
+NOT_JSON, NO_ITEMS, LOST_PAGE, WRONG_COUNT = "not_json", "no_items", "lost_page", "wrong_count"
+_ANSWER = "STRUCT<response: STRUCT<body: STRUCT<totalCount: STRING, items: STRUCT<item: STRING>>>>"
+
+
+def judge_calls(pages: DataFrame) -> DataFrame:
+    """One row per forecast call, from its raw pages: ``request_id``,
+    ``course_id``, ``run_date`` and ``base_time`` of page 1, ``items`` received,
+    ``it``, the last item of the last page, and ``reason``: NULL if the call is
+    complete, else why not.
+
+    A complete call has every page from 1 on, each a success with one valid
+    JSON value and a list of items, and as many items as page 1 announces.
+    Pages are reduced to counts and one item before they are gathered by
+    call, so a call of any number of pages costs one small row a page.
+    """
+    whole = whole_json("body")
+    body = F.from_json(whole, _ANSWER)["response"]["body"]
+    listed = F.when(body["items"]["item"].rlike(r"^\s*\["), F.from_json(body["items"]["item"], f"ARRAY<{_ITEM}>"))
+    page = pages.dropDuplicates(["request_id", "page_no"]).select(
+        "request_id", "page_no", F.struct("course_id", "run_date", "base_time").alias("call"),
+        (F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("failed"), whole.isNull().alias("broken"),
+        body["totalCount"].try_cast("bigint").alias("total"), F.coalesce(F.size(listed), F.lit(0)).alias("n"),
+        last_item(listed).alias("it"))
+    first = F.col("page_no") == 1
+    call = page.groupBy("request_id").agg(
+        F.max(F.when(first, F.col("call"))).alias("call"), F.max(F.when(first, F.col("total"))).alias("total"),
+        F.count(F.lit(1)).alias("pages"), F.min("page_no").alias("low"), F.max("page_no").alias("high"),
+        F.bool_or("failed").alias("failed"), F.bool_or("broken").alias("broken"), F.min("n").alias("least"),
+        F.sum("n").cast("bigint").alias("items"), F.max_by("it", "page_no").alias("it"))
+    reason = (F.when(F.col("failed"), FAILED).when(F.col("broken"), NOT_JSON)
+              .when((F.col("low") != 1) | (F.col("high") != F.col("pages")), LOST_PAGE)
+              .when(F.col("least") == 0, NO_ITEMS)
+              .when(F.col("total").isNull() | (F.col("total") != F.col("items")), WRONG_COUNT))
+    return call.select("request_id", "call.*", "items", "it", reason.alias("reason"))
+
+
+def _whole_number(text) -> F.Column:
+    return F.coalesce(to_int(text), to_double(text).try_cast("int"))
+
+
+def typed_readings(calls: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the typed last item of every complete call."""
+    return calls.where(F.col("reason").isNull()).select(*keys, "it.*").select(
+        *keys, parse_tm("tm").alias("tm"), "thema", "courseAreaId", "spotName", "spotAreaName",
+        to_double("th3").alias("th3"), to_double("ws").alias("ws"), _whole_number(F.col("sky")).alias("sky"),
+        _whole_number(F.col("rhm")).alias("rhm"), _whole_number(F.col("pop")).alias("pop"))
