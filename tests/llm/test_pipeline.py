@@ -28,6 +28,14 @@ def test_unlearned_languages_and_encoded_texts_are_dropped(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {*range(400), 1_004}
 
 
+def test_texts_that_mix_learned_languages_stay(spark):
+    # Made-up languages with their own syllables.
+    rows = [(i, speak(i, "xyzv"[i % 4]), "xyzv"[i % 4]) for i in range(400)]
+    mixed = [(500 + i, " ".join(speak(900 + i + j, "xyzv"[(i + j) % 4], 30) for j in range(2 + i % 3)), None) for i in range(30)]
+    docs = spark.createDataFrame(rows + mixed, "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.keep_identified(spark, docs, "").count() == 430
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     one, two, three = (speak(i, "x") for i in (1, 2, 3))
     rows = [(5, one), (5, one), (None, two), (None, two), (7, one), (7, three), (3, two + " end"), (8, None), (8, None)]

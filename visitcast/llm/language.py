@@ -82,6 +82,10 @@ def forward_backward(emission: np.ndarray, first: np.ndarray, transition: np.nda
     return forward / forward.sum(axis=1, keepdims=True), pairs
 
 
+#: Sure words that every text gets on top of its own.
+DOUBT_WORDS = 10
+
+
 def learn(docs: DataFrame, key: str, lang: str, text: str = "text") -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, feature weights and transitions, learned from the rows whose
     text and language are not null.
@@ -140,18 +144,22 @@ def _fit(grams, starts, lexicon, label, labels) -> tuple[np.ndarray, np.ndarray]
 
 
 def identifier(languages: list[str], weights: np.ndarray, transition: np.ndarray) -> Callable[[Column], Column]:
-    """A column function from texts to ``lang`` and ``score``: the language
-    with the highest mean chance over all words, and that mean.
-
-    Texts that are null or have no letter are ``und`` with score 0; so is
+    """A column function from texts to ``lang``, ``score`` and ``known``: the
+    language with the highest mean chance over all words, that mean, and how
+    sure the words are of any learned language each.
+
+    A balanced mixture of learned languages has a low score but is well
+    known; other languages and encoded data are not.  ``DOUBT_WORDS`` sure
+    words are added, so that no short text is unknown for one odd word.
+    Texts that are null or have no letter are ``und``, with 0 for both; so is
     every text if no language was learned.
     """
     shared = pa.array([*languages, UNKNOWN])
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, known double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
+            best, score, known = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for chain in in_chunks(batch, CHAIN_BYTES):
                 found, counts = [], []
                 for texts in in_chunks(chain, CHAIN_BYTES // 8):
@@ -162,12 +170,15 @@ def identifier(languages: list[str], weights: np.ndarray, transition: np.ndarray
                 first = np.concatenate([[0], np.cumsum(count)])
                 lettered = pc.fill_null(pc.match_substring_regex(chain, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 sure = lettered & (count > 0) & (len(languages) > 0)
-                mean = np.zeros((len(count), max(1, len(languages))))
+                mean, certain = np.zeros((len(count), max(1, len(languages)))), np.zeros(len(count))
                 if len(languages) and first[-1]:
                     chance, _ = forward_backward(np.concatenate(found), first, transition)
                     mean[count > 0] = np.add.reduceat(chance, first[:-1][count > 0], dtype=np.float64) / count[count > 0, None]
+                    certain[count > 0] = np.add.reduceat(chance.max(axis=1), first[:-1][count > 0], dtype=np.float64)
                 best.append(np.where(sure, mean.argmax(axis=1), len(languages)))
                 score.append(np.where(sure, np.minimum(mean.max(axis=1), 1), 0))
-            yield pa.StructArray.from_arrays([shared.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(score))], ["lang", "score"])
+                known.append(np.where(sure, (certain + DOUBT_WORDS) / (count + DOUBT_WORDS), 0))
+            yield pa.StructArray.from_arrays([shared.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(score)),
+                                              pa.array(np.concatenate(known))], ["lang", "score", "known"])
 
     return identify

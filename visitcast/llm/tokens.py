@@ -17,7 +17,7 @@ from visitcast.llm.words import in_chunks, run_hashes, utf8_parts
 
 END_OF_TEXT = 2
 #: Different words whose ids a process keeps, at about 40 bytes each.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 500_000
 
 _ASCII = np.arange(256)
 _BLANK = (_ASCII == 32) | ((_ASCII >= 9) & (_ASCII <= 13))

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+#: Texts that a task works on at a time; its arrays and tables of powers take some 50 times as much.
+CHUNK_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_VALUE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
