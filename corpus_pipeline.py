@@ -18,24 +18,23 @@ from visitcast.llm import decontaminate, language, near_duplicates, packing, que
 from visitcast.llm.storage import stored
 
 
-#: A text stays if its words are in its main language with this mean chance.
-#: Of 3,358 held-out documents in four languages the lowest had 0.504;
-#: most texts in a language not learned, and encoded ones, lie below.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A text stays if its words are this sure of a learned language each, in
+#: mixtures too.  Encoded texts and most in a language not learned lie below.
+LEAST_KNOWN = 0.75
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no learned language: null texts, texts without
     letters, unlearned languages and encoded data.
 
-    All documents stay if none has a language to learn from.  With one or two
-    learned languages no text with letters scores below the threshold.
+    Texts that mix learned languages stay, and so do all documents if none has
+    a language to learn from, or if there is only one.
     """
     languages, *model = language.learn(docs, "doc_id", "lang")
     if not languages:
         return docs
     found = language.identifier(languages, *model)(F.col("text"))
-    return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
+    return docs.where(found["known"] >= LEAST_KNOWN)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
