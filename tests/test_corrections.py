@@ -12,6 +12,7 @@ from visitcast.plans import loads as L
 from visitcast.plans import warehouse as WH
 from visitcast.sources import lookups
 from visitcast.sources.tables import Warehouse
+from visitcast.streaming import feeds
 
 
 def delivery(spark, items, day="20210101"):
@@ -131,3 +132,25 @@ def test_a_batch_shows_no_row_before_it_is_committed(spark, scratch):
     # A stopped write leaves files, but no mark of success.
     reading.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{wh.path('weather_info')}/v9-stopped")
     assert WH.read_weather(wh).count() == 1
+
+
+def test_late_rows_of_an_endless_stream_reach_the_marts(spark, built, scratch):
+    wh, t = built
+    landing = scratch + "-landing"
+    land = lambda pages, n: pages.coalesce(1).write.parquet(f"{landing}/visitor_pages-{n}.parquet")
+    land(delivery(spark, [("11110", "a", "9")], "20210102"), 1)
+    t["weather_requests"], t["weather_items"] = (frame(spark, [], s) for s in (schemas.WEATHER_REQUESTS, schemas.WEATHER_ITEMS))
+    for name in ("weather_requests", "weather_items"):
+        t[name].write.parquet(f"{landing}/{name}-1.parquet")
+    query, = feeds.refresh_on_arrival(spark, landing, wh, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        visitors = lambda: {(r.touDivNm, r.touNum) for r in WH.read_by_city(wh).where("baseYmd = '2021-01-02'").collect()}
+        assert visitors() == {("a", 9.0)}
+        # The same day again, now with a second class.
+        later = delivery(spark, [("11110", "a", "9"), ("11110", "b", "4")], "20210102")
+        land(later.withColumns({"page_id": later.page_id + 10, "fetch_id": later.fetch_id + 10}), 2)
+        query.processAllAvailable()
+        assert visitors() == {("a", 9.0), ("b", 4.0)}
+    finally:
+        query.stop()

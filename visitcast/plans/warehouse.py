@@ -106,6 +106,12 @@ class FactTable:
         """Let the next load rewrite these days, although they are loaded."""
         _write_day_list(self.wh, set(days) | _day_list(self.wh, self.loading), self.loading)
 
+    def reopen_loaded(self, days) -> None:
+        """Reopen those of the days that are loaded; the others are open anyway."""
+        late = set(days) & {r["baseYmd"] for r in self.loaded_days().collect()}
+        if late:
+            self.reopen(late)
+
     def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
         # The staged copy pins the rows of this load (its inputs may change
         # while it runs) and keeps the write from reading its own target.
@@ -275,7 +281,8 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     The marts' dimension version is stored once both are complete, so a run
     after a stop anywhere rebuilds or completes them.
     ``extra_visitors`` and ``extra_weather`` are rows kept outside the raw
-    tables (streamed loads) that count as part of them.
+    tables (streamed loads) that count as part of them; extra visitor rows
+    replace stored ones of the same day, district and class.
     """
     lookups = {n: wh.read(n) for n in LOOKUPS}
     geo_new = M.Geography(lookups["tourist_spot"], lookups["signgu"], lookups["korea_dept"])
@@ -290,7 +297,9 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     if extra_weather is not None:
         weather = weather.unionByName(extra_weather)
     if extra_visitors is not None:
-        visitors = visitors.unionByName(extra_visitors)
+        key = ["baseYmd", "signguCode", "touDivNm"]
+        visitors = visitors.join(extra_visitors.select(*key), key, "left_anti").select(*schemas.TOURISM_COLUMNS) \
+            .unionByName(extra_visitors)
     fact = FactTable(wh)
     fact.update(fact.new_rows(weather, visitors, geo))
     if marts_stale or wh.current(BY_CITY_TOTAL) is None:

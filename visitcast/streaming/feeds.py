@@ -127,13 +127,15 @@ def _visitor_batch(layout: StreamLayout):
     return handle
 
 
-def _visitor_rows(layout: StreamLayout, batch: DataFrame, epoch: int) -> None:
+def _visitor_rows(layout: StreamLayout, batch: DataFrame, epoch: int) -> set:
+    """Land a batch of pages and bring the rows of its days up to date; returns
+    the days whose rows may have changed."""
     spark = batch.sparkSession
     _land(batch, layout.at(PAGES), epoch, "start_ymd")
     # Requested days are bounded by the calendar.
     days = [r["start_ymd"] for r in batch.select("start_ymd").distinct().collect()]
     if not days:
-        return
+        return set()
     # A page id is unique in the feed; a page delivered twice counts once.
     pages = _read(spark, layout.at(PAGES), schemas.VISITOR_PAGES, "start_ymd", days) \
         .dropDuplicates(["page_id"])
@@ -151,6 +153,7 @@ def _visitor_rows(layout: StreamLayout, batch: DataFrame, epoch: int) -> None:
     totals = kept.where(sel).groupBy("baseYmd", "touDivNm").agg(
         F.sum("touNum").alias("visitors"), F.count_distinct("signguCode").alias("districts"))
     _replace_partitions(totals, layout.at(TOTALS), "baseYmd", list(touched))
+    return touched - {None}
 
 
 def start_visitor_stream(spark: SparkSession, source: str, layout: StreamLayout,
@@ -263,15 +266,27 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # Refresh on arrival -----------------------------------------------------------
 
+def _forecast_days(layout: StreamLayout, request_ids: DataFrame) -> set:
+    """Days that the stored last items of these calls forecast."""
+    spark = request_ids.sparkSession
+    if not _exists(spark, layout.at(LAST)):
+        return set()
+    last = _current(spark, layout.at(LAST)).join(request_ids, "request_id", "left_semi")
+    # Forecast days are bounded by the calendar.
+    return {r["day"] for r in last.select(F.to_date("tm").alias("day")).distinct().collect()} - {None}
+
+
 def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> list[StreamingQuery]:
+                       available_now: bool = True, interval: str = "60 seconds") -> list[StreamingQuery]:
     """Stream both feeds into the warehouse and refresh the fact and marts:
     once after all available input, so that a day's data may arrive in several
     micro-batches, or after every micro-batch of an endless stream.  The visitor table is the stored history plus
     the streamed rows (newest delivery per day, district and class); the
     weather table is the stored rows plus each streamed call's last item.
     A replayed batch lands over itself and the fact keeps loaded days
-    frozen, so restarts add no duplicates."""
+    frozen, so restarts add no duplicates.  An endless stream reopens the
+    loaded days that a micro-batch has rows for, so that late rows reach the
+    marts; a stop before the refresh replays the batch and reopens them again."""
     from visitcast.plans import warehouse as WH
     layout = StreamLayout(wh.path("_stream"))
 
@@ -285,13 +300,6 @@ def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigg
             return None
         return read_weather_last_items(spark, layout).select(*schemas.WEATHER_COLUMNS)
 
-    def then_refresh(handle):
-        def run(batch: DataFrame, epoch: int) -> None:
-            handle(batch, epoch)
-            if not available_now:
-                WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
-        return run
-
     v = file_stream(spark, source, "visitor_pages", schemas.VISITOR_PAGES, max_files_per_trigger)
     req = file_stream(spark, source, "weather_requests", schemas.WEATHER_REQUESTS,
                       max_files_per_trigger)
@@ -299,12 +307,17 @@ def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigg
     both = tagged_union({"page": v, "request": req, "item": items})
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _visitor_rows(layout, untag(batch, "page"), epoch)
-        _weather_rows(layout, untag(batch, "request"), untag(batch, "item"), epoch)
-
-    w = both.writeStream.foreachBatch(then_refresh(handle)) \
+        days = _visitor_rows(layout, untag(batch, "page"), epoch)
+        requests, calls = untag(batch, "request"), untag(batch, "item")
+        _weather_rows(layout, requests, calls, epoch)
+        if not available_now:
+            ids = requests.select("request_id").union(calls.select("request_id")).distinct()
+            WH.FactTable(wh).reopen_loaded(days | _forecast_days(layout, ids))
+            WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
+
+    w = both.writeStream.foreachBatch(handle) \
         .option("checkpointLocation", layout.at("_checkpoint_refresh"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     query = w.start()
     if available_now:
         run_to_end(query)
