@@ -68,6 +68,16 @@ def test_fingerprints_estimate_containment(docs):
     assert by_id[35].near > 0.95 and by_id[31].near == 1
 
 
+def test_merged_fingerprints_equal_those_of_all_shingles(spark):
+    # One word is one shingle, so the parts have the same shingles as the whole.
+    f = lambda c: fingerprints.fingerprint(F.col(c), words=1)
+    random = np.random.default_rng(6)
+    parts = [[" ".join(f"w{i}" for i in random.integers(0, 999, random.integers(0, 5))) for _ in "abc"] for _ in range(300)] + [[None, "", "x"]]
+    rows = spark.createDataFrame(parts, "a string, b string, c string").withColumn("whole", F.concat_ws(" ", "a", "b", "c"))
+    merged = fingerprints.merge(fingerprints.merge(f("a"), f("b")), f("c"))
+    assert rows.where(merged != f("whole")).count() == 0 and rows.where(F.size(merged) > 1).count() > 100
+
+
 def test_next_text_across_slices_of_long_ids(spark):
     ids = [None, *sorted(set(np.random.default_rng(4).integers(-(1 << 62), 1 << 62, 9_000).tolist()))]
     docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id bigint, text string")
@@ -182,11 +192,32 @@ def test_common_notices_and_short_names(spark):
         "SPDX-License-Identifier: Apache-2.0": ["apache"], "This work is under CC BY 4.0.": ["cc-by"], "CC BY-SA 4.0": ["cc-by-sa"],
         "CC-BY-NC 4.0": ["cc-by-nc"], "Creative Commons Attribution-ShareAlike": ["cc-by-sa"], "CC0 1.0": ["cc0"],
         "This is free and unencumbered software released into the public domain.": ["unlicense"],
-        "GPL-3.0-or-later": ["gpl"], "cc was sent by mail": [], "apache has 2 or 0": [], "": []}
+        "GPL-3.0-or-later": ["gpl"], "cc was sent by mail": [], "apache has 2 or 0": [], "": [],
+        "please send it cc by mail": [], "the apache 2 0 victory in the match": [], "Licensed under GNU GPL version 3": ["gpl"],
+        "Permission is granted to anyone to use this code for any purpose": [],
+        "Permission is granted to anyone to use this software for any purpose, also in commercial applications, and to alter it and "
+        "redistribute it freely, subject to these restrictions": ["zlib"],
+        "Permission to use, copy, modify, and delete files is given by the administrator": []}
     got = licences.scan(spark.createDataFrame([(t,) for t in want], "text string").withColumn("t", F.col("text"))).collect()
     assert {r.t: r.licences for r in got} == want
 
 
+def test_named_licences_match_brute_force(spark, empty):
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    bits = ["mit", "MIT", "license", "License", "apache", "general", "public", "the", "permission", "é", "2"]
+    random = np.random.default_rng(8)
+    texts = [None, "", *(random.choice([" ", ", ", "-"]).join(random.choice(bits, random.integers(1, 60))) for _ in range(200)), "mit license the " * 9_000]
+    texts += texts[:9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("licences", F.lit("own"))
+    got = {r.doc_id: r for r in licences.scan(docs).collect()}
+    assert len(got) == len(texts) and licences.scan(empty).count() == 0
+    for i, t in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+        want = [(at, label) for at in range(len(words)) for p, label in phrases.items() if words[at:at + len(p.split())] == p.split()]
+        assert (got[i].n_words, got[i].named_places, got[i].named) == (len(words), [at for at, _ in want], sorted({x for _, x in want}))
+        assert set(got[i].named) <= set(got[i].licences)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_tokenizers_own(name):
     from tokenizers import Tokenizer

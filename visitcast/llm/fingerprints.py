@@ -3,7 +3,7 @@
 A fingerprint keeps every shingle hash below a fixed fraction of the hash
 range.  Whether a hash is kept does not depend on the text's length, so a
 long text's fingerprint holds those of its parts, and fingerprints of parts
-merge by union.
+can be merged.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS, fraction: float = FRAC
     have an empty fingerprint.
     """
     parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\S+)"), F.lit(1))
-    limit = int(fraction * 2 ** 32)
 
     def hashes(parts: Column) -> Column:
         last = F.greatest(F.size(parts) - words, F.lit(0))
@@ -37,12 +36,22 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS, fraction: float = FRAC
         return F.transform(parts, lambda w, i: F.when(
             i <= last, F.shiftrightunsigned(F.xxhash64(w, *following(i)), 32)))
 
-    def low(found: Column) -> Column:
-        under = F.filter(found, lambda h: h < limit)
-        lowest = F.filter(F.array(F.array_min(found)), F.isnotnull)
-        return F.when(F.exists(found, lambda h: F.coalesce(h < limit, F.lit(False))), under).otherwise(lowest)
+    return F.sort_array(F.array_distinct(once(once(parts, hashes), lambda found: low(found, fraction))))
+
+
+def low(hashes: Column, fraction: float) -> Column:
+    """Those of the hashes that a fingerprint keeps."""
+    limit = int(fraction * 2 ** 32)
+    under = F.filter(hashes, lambda h: h < limit)
+    lowest = F.filter(F.array(F.array_min(hashes)), F.isnotnull)
+    return F.when(F.exists(hashes, lambda h: F.coalesce(h < limit, F.lit(False))), under).otherwise(lowest)
+
 
-    return F.sort_array(F.array_distinct(once(once(parts, hashes), low)))
+def merge(a: Column, b: Column, fraction: float = FRACTION) -> Column:
+    """Fingerprint of two texts' shingles together.  A hash that one text kept
+    only for want of a low one is dropped if the other has any, so that the
+    result does not depend on how the shingles were divided."""
+    return F.sort_array(once(F.array_union(a, b), lambda found: low(found, fraction)))
 
 
 def as_text(sketch: Column) -> Column:

@@ -1,114 +1,107 @@
 """Which licences a text names or quotes, by a positional rare-word index.
 
-The index keeps, for every text, the places of words that licence templates
-use.  A template is looked up by the rarest word of its key phrase: each
-place of that word implies where the template would start.  The key phrase
-must stand there word for word; the rest of the template may be altered
-or shifted a little, and its share of matching words, rare words counting
-most, is the score.  Short names are found in the runs of adjacent words.
+The index keeps, for every text, the places of words that licence passages
+use.  Each place implies where a passage would begin; places that agree on
+that are evidence for it, rare words counting most.  A passage is found if
+its key phrase stands there word for word and enough of its other words do,
+though some may be altered, added or left out.  A licence's name is a
+passage that is all key phrase.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.llm.licence_texts import NAMED, PASSAGES, SHORT_NAMES
 from visitcast.llm.storage import stored
 
-#: Label and phrase; naming one of these licences is enough.
-NAMED = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
-
-#: Label, key phrase, and the sentence of the licence or its notice that begins with it.
-QUOTED = [
-    ("mit", "permission is hereby granted free of charge",
-     "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms",
-     "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("isc", "permission to use copy modify and",
-     "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("mpl", "mozilla public license", "mozilla public license"),
-    ("lgpl", "lesser general public license", "lesser general public license"),
-    ("cc-by-nc", "cc by nc", "cc by nc"),
-]
-
-#: Label and short names or phrases, among them those of SPDX; any of them is enough.
-SHORT = [
-    ("mit", ["license identifier mit", "license mit"]),
-    ("apache", ["apache 2 0", "apache 1 1"]),
-    ("bsd", ["bsd 2 clause", "bsd 3 clause", "bsd license"]),
-    ("isc", ["isc license", "license identifier isc", "license isc"]),
-    ("gpl", ["gpl 2", "gpl 3", "gpl v2", "gpl v3", "gplv2", "gplv3"]),
-    ("lgpl", ["lgpl 2", "lgpl 3", "lgpl v2", "lgpl v3", "lgplv2", "lgplv3"]),
-    ("agpl", ["agpl 3", "agpl v3", "agplv3", "affero general public license"]),
-    ("mpl", ["mpl 1 1", "mpl 2 0"]),
-    ("epl", ["epl 1 0", "epl 2 0", "eclipse public license"]),
-    ("boost", ["bsl 1 0", "boost software license"]),
-    ("unlicense", ["license identifier unlicense", "license unlicense", "free and unencumbered software"]),
-    ("cc0", ["cc0", "creative commons zero"]),
-    ("cc-by", ["cc by", "creative commons attribution"]),
-    ("cc-by-sa", ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"]),
-    ("cc-by-nd", ["cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"]),
-    ("cc-by-nc", ["creative commons attribution noncommercial", "creative commons attribution non commercial"]),
-]
-#: After one of these words a label's names mean another licence.
-OTHERWISE = {"cc-by": ["nc", "nd", "sa", "noncommercial", "non", "noderivatives", "noderivs", "no", "sharealike", "share"]}
-
 WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
+#: A passage is found if its words there make up this share of its weight.
 LEAST_SHARE = 0.6
-#: Words after the key phrase may stand so many places from their own, as after a left-out "or".
-MOST_SHIFT = 1
+#: Words may stand at least so many places from their own, as after a left-out "or".
+MOST_SHIFT = 8
+#: Shorter words are too common to be evidence.
+LEAST_LETTERS = 5
+#: The rarest words of a passage are its evidence; each takes one bit of a number.
+MOST_EVIDENCE = 62
+
+
+def normal(phrase: str) -> list[str]:
+    return re.findall(WORD, phrase.lower())
+
 
+#: Label, key phrase and passage, as words.
+KNOWN = [(label, normal(key), normal(passage)) for label, key, passage in
+         [(label, name, "") for label, name in NAMED + SHORT_NAMES] + PASSAGES]
+KEYS = sorted({" ".join(key) for _, key, _ in KNOWN})
 
-def word_index(docs: DataFrame, text: str, vocabulary: list[str]) -> DataFrame:
-    """Add ``n_words`` and ``postings``, the place and word of every
-    vocabulary word in order; null texts have no words.
 
-    Lower-casing beyond ASCII changes no word's place, and no vocabulary
-    word holds a letter that a non-ASCII capital turns into.
+def evidence_words(passage: list[str]) -> list[tuple[int, str]]:
+    return [(i, w) for i, w in enumerate(passage) if len(w) >= LEAST_LETTERS]
+
+
+def word_index(docs: DataFrame, text: str) -> DataFrame:
+    """Add ``n_words`` and ``postings``: place and word of everything that
+    may be evidence, in order, and ``phrase``, the words from there on where a
+    key phrase begins.  Null texts have no words.
+
+    Lower-casing beyond ASCII changes no word's place, and no phrase of
+    ``NAMED`` holds a letter that a non-ASCII capital turns into.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(1))
-    known = lambda w, i: F.when(w.isin(vocabulary), F.struct(i.alias("place"), w.alias("word")))
+    openers = sorted({key[0] for _, key, _ in KNOWN})
+    evidence = sorted({w for _, _, passage in KNOWN for _, w in evidence_words(passage)})
+    longest = max(len(key) for _, key, _ in KNOWN)
+
+    def posting(w: Column, i: Column) -> Column:
+        ahead = F.concat(F.concat_ws(" ", w, *[F.get("_words", i + k) for k in range(1, longest)]), F.lit(" "))
+        phrase = F.when(w.isin(openers), F.when(ahead.rlike(f"^({'|'.join(KEYS)}) "), ahead))
+        return F.when(w.isin(sorted({*openers, *evidence})), F.struct(i.alias("place"), w.alias("word"), phrase.alias("phrase")))
+
     return (docs.withColumn("_words", words).withColumn("n_words", F.size("_words").cast("long"))
-            .withColumn("postings", F.filter(F.transform("_words", known), F.isnotnull)).drop("_words"))
-
-
-def word_weights(index: DataFrame, vocabulary: list[str]) -> dict[str, float]:
-    """Inverse document frequency of each vocabulary word over all texts."""
-    holds = lambda word: F.exists("postings", lambda p: p["word"] == word)
-    holding = [F.count_if(holds(w)) for w in vocabulary]
-    total, *counts = index.agg(F.count(F.lit(1)), *holding).first()
-    return {w: math.log((total + 1) / (n + 1)) + 1e-3 for w, n in zip(vocabulary, counts)}
-
-
-def template_places(key: str, sentence: str, weights: dict[str, float]) -> Column:
-    """Array of ``place`` and ``share``: where the key phrase stands, and
-    how much of the sentence's weight follows it at its place."""
-    words, size = sentence.split(), len(key.split())
-    by_weight = sorted(range(len(words)), key=lambda i: -weights[words[i]])
-    rare, *rest = [i for i in by_weight if i < size]
-    there = lambda start, i: F.exists("postings", lambda p: (p["place"] == start + i) & (p["word"] == words[i]))
-    near = lambda start, i: F.exists("postings", lambda p: (F.abs(p["place"] - start - i) <= MOST_SHIFT) & (p["word"] == words[i]))
-    starts = F.transform(F.filter("postings", lambda p: p["word"] == words[rare]), lambda p: p["place"] - rare)
-    followed = lambda starts, i: F.filter(starts, lambda s: there(s, i))
-    for i in rest:
-        starts = followed(starts, i)
-    total = sum(weights[w] for w in words)
-    sure = sum(weights[w] for w in words[:size])
-    found = lambda s: sum((F.when(near(s, i), weights[words[i]]).otherwise(0.0) for i in range(size, len(words))), F.lit(sure))
-    return F.transform(starts, lambda s: F.struct(s.alias("place"), F.least(found(s) / total, F.lit(1.0)).alias("share")))
-
-
-def short_names() -> Column:
-    """Labels of all short names, from the postings written as one
-    line in which a bar stands wherever other words were left out."""
-    spaced = lambda p, i: F.concat(F.when((i > 0) & (F.try_element_at("postings", F.greatest(i, F.lit(1)))["place"] == p["place"] - 1), " ")
-                                   .otherwise(" | "), p["word"])
-    line = F.concat(F.array_join(F.transform("postings", spaced), ""), F.lit(" "))
-    unless = lambda label: f"(?!({'|'.join(OTHERWISE[label])}) )" if label in OTHERWISE else ""
-    return F.transform(F.array(line), lambda line: F.filter(F.array(*[
-        F.when(line.rlike(f" ({'|'.join(names)}) {unless(label)}"), label) for label, names in SHORT]), F.isnotnull))[0]
+            .withColumn("postings", F.filter(F.transform("_words", posting), lambda p: p.isNotNull() & (p["word"].isin(evidence) | p["phrase"].isNotNull())))
+            .drop("_words"))
+
+
+def word_weights(index: DataFrame) -> dict[str, float]:
+    """Inverse document frequency of each evidence word over all texts; there
+    are no more of them than the passages have."""
+    holding = index.select(F.explode(F.array_distinct(F.transform("postings", lambda p: p["word"]))).alias("word")).groupBy("word").count()
+    counts, total = {r["word"]: r["count"] for r in holding.collect()}, index.count()
+    return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1e-3 for _, _, passage in KNOWN for _, w in evidence_words(passage)}
+
+
+def found_passages(index: DataFrame, row: str) -> DataFrame:
+    """``label`` and ``share`` of every passage found in each row.
+
+    Places are sorted into two overlapping rows of bins by the beginning they
+    imply, so that all within ``MOST_SHIFT`` of each other share one.  A bin
+    only keeps which words it has, however often they occur.
+    """
+    spark, weights = index.sparkSession, word_weights(index)
+    places, passages = [], []
+    for number, (label, key, passage) in enumerate(KNOWN):
+        begin = next((i for i in range(len(passage)) if passage[i:i + len(key)] == key), 0)
+        places.append((key[0], " ".join(key) + " ", number, begin, 1))
+        rarest = sorted(evidence_words(passage), key=lambda e: -weights[e[1]])[:MOST_EVIDENCE]
+        places += [(w, None, number, i, 2 << bit) for bit, (i, w) in enumerate(rarest)]
+        passages.append((number, label, [(2 << bit, weights[w]) for bit, (_, w) in enumerate(rarest)]))
+    places = spark.createDataFrame(places, "word string, key string, passage int, at int, bit bigint")
+    passages = spark.createDataFrame(passages, "passage int, label string, evidence array<struct<bit: bigint, weight: double>>")
+    start, width = F.col("place") - F.col("at"), 2 * MOST_SHIFT
+    bins = F.array(F.floor(start / width) * 2, F.floor((start + MOST_SHIFT) / width) * 2 + 1)
+    # Both tables are as small as the list of passages.
+    seen = (index.where(F.exists("postings", lambda p: p["phrase"].isNotNull())).select(row, F.inline("postings"))
+            .join(F.broadcast(places), "word").where(F.col("key").isNull() | F.coalesce(F.startswith("phrase", "key"), F.lit(False)))
+            .select(row, "passage", "bit", F.explode(bins).alias("bin")).groupBy(row, "passage", "bin").agg(F.bit_or("bit").alias("bits"))
+            .where(F.col("bits").bitwiseAND(F.lit(1)) == 1).join(F.broadcast(passages), "passage"))
+    weight = lambda counts: F.aggregate("evidence", F.lit(0.0), lambda total, e: total + F.when(counts(e), e["weight"]).otherwise(0.0))
+    share = weight(lambda e: F.col("bits").bitwiseAND(e["bit"]) != 0) / weight(lambda e: F.lit(True))
+    return seen.select(row, "label", F.when(F.size("evidence") == 0, 1.0).otherwise(share).alias("share")).where(F.col("share") >= LEAST_SHARE)
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -116,26 +109,19 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds ``n_words``; ``named_places``, first words of all places where a
     phrase of ``NAMED`` stands; ``named`` and ``licences``, the sorted
-    distinct labels of those phrases, and of all templates and short names;
-    and ``licence_score``, the highest share of a template found (0: none,
-    1: also for a short name).
+    distinct labels of those phrases, and of all passages and names; and
+    ``licence_score``, the highest share of a passage found (0: none, 1: also
+    for a name).  Null, empty and repeated texts are scanned like any other.
     ``docs`` should hold the text and few other columns: the index is stored,
     without the text.  Existing columns of these names are replaced.
     """
-    vocabulary = sorted({w for _, phrase in NAMED for w in phrase.split()}
-                        | {w for _, _, sentence in QUOTED for w in sentence.split()})
-    short = {w for _, names in SHORT for name in names for w in name.split()} | {w for after in OTHERWISE.values() for w in after}
-    index = stored(word_index(docs, text, sorted(short.union(vocabulary))).drop(text), "licence-words")
-    weights = word_weights(index, vocabulary)
-    enough = lambda places: F.filter(places, lambda p: p["share"] >= LEAST_SHARE)
-    named = [(label, template_places(phrase, phrase, weights)) for label, phrase in NAMED]
-    quoted = [(label, enough(template_places(key, sentence, weights))) for label, key, sentence in QUOTED]
-    labels = lambda found: F.sort_array(F.array_distinct(F.filter(F.array(
-        *[F.when(F.size(f"_{i}") > 0, label) for i, (label, _) in found]), F.isnotnull)))
-    every = list(enumerate(named + quoted))
-    columns = [f"_{i}" for i, _ in every]
-    return (index.withColumns({f"_{i}": places for i, (_, places) in every} | {"_short": short_names()})
-            .withColumn("named_places", F.sort_array(F.transform(F.concat(*columns[: len(NAMED)]), lambda p: p["place"])))
-            .withColumn("named", labels(every[: len(NAMED)])).withColumn("licences", F.sort_array(F.array_union(labels(every), "_short")))
-            .withColumn("licence_score", F.when(F.size("_short") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform(F.concat(*columns), lambda p: p["share"])), F.lit(0.0))))
-            .drop("postings", "_short", *columns))
+    row = "_licence_row"
+    index = stored(word_index(docs, text).drop(text).withColumn(row, F.monotonically_increasing_id()), "licence-words")
+    found = found_passages(index, row).groupBy(row).agg(F.sort_array(F.collect_set("label")).alias("_labels"), F.max("share").alias("_share"))
+    stands = lambda phrase: lambda p: F.coalesce(F.startswith(p["phrase"], F.lit(phrase + " ")), F.lit(False))
+    places = F.filter("postings", lambda p: F.coalesce(p["phrase"].rlike(f"^({'|'.join(phrase for _, phrase in NAMED)}) "), F.lit(False)))
+    named = F.array(*[F.when(F.exists("postings", stands(phrase)), label) for label, phrase in NAMED])
+    return (index.withColumn("named_places", F.transform(places, lambda p: p["place"]))
+            .withColumn("named", F.sort_array(F.array_distinct(F.filter(named, F.isnotnull)))).drop("postings", "licences", "licence_score")
+            .join(found, row, "left").withColumn("licences", F.coalesce("_labels", F.array().cast("array<string>")))
+            .withColumn("licence_score", F.coalesce("_share", F.lit(0.0))).drop(row, "_labels", "_share"))
