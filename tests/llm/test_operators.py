@@ -151,7 +151,9 @@ def test_passages_with_replaced_words_are_found(spark):
     rows = [(0, text(1, 30) + " " + " ".join(changed) + " " + text(2, 30)), (1, text(3, 300)), (2, None), (3, "too short")]
     found = decontaminate.benchmark_overlaps(benchmark)
     got = spark.createDataFrame(rows, "doc_id bigint, text string").select("doc_id", found(F.col("text")).alias("o")).collect()
-    assert {r.doc_id: [(o.item_id, o.first_word, o.n_equal) for o in r.o] for r in got} == {0: [(1, 30, 20)], 1: [], 2: [], 3: []}
+    assert {r.doc_id: [(o.item_id, o.first_word, o.n_equal) for o in r.o] for r in got} == {0: [(1, 30, 20)], 1: [], 2: [], 3: [(3, 0, 2)]}
+    assert benchmark.sparkSession.createDataFrame([("any",)], "text string").select(
+        decontaminate.benchmark_overlaps(benchmark.limit(0))(F.col("text"))).first()[0] == []
 
 
 def overlaps(passage, *texts):
@@ -168,6 +170,22 @@ def test_excerpts_and_shifted_passages_are_found():
     assert overlaps("a b c d e", "a b c d e a b c d e") == [[(0, 5), (5, 5)]]
 
 
+def test_short_passages_are_found_word_for_word():
+    assert overlaps("Who wrote it?", "who wrote IT who wrote it", "who wrote", "who ever wrote it", "") == [[(0, 3), (3, 3)], [], [], []]
+    assert overlaps("the", "the " * 30_000)[0] == [(i, 1) for i in range(30_000)]
+
+
+def test_many_passages_with_the_same_beginning(monkeypatch):
+    # Made-up passages; every place where their common words stand is a hit for each.
+    passages = [f"which of the following is {' '.join(f'p{i}x{j}' for j in range(12))}" for i in range(300)]
+    index = decontaminate.Index(list(range(300)), passages)
+    texts = pa.array(["which of the following is " * 50 + passages[7] + " and " + passages[290], passages[3]])
+    whole = index.overlaps(texts)
+    monkeypatch.setattr(decontaminate, "BLOCK_HITS", 1_000)
+    assert index.overlaps(texts) == whole
+    assert [[o["item_id"] for o in found if o["n_equal"] == 17] for found in whole] == [[7, 290], [3]]
+
+
 @pytest.mark.parametrize("size", [5, 6, 7, 8, 9, 16, 17, 25, 59])
 def test_no_passage_with_half_its_words_is_missed(size):
     random, passage = np.random.default_rng(size), [f"p{i}" for i in range(size)]

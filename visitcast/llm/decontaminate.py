@@ -9,6 +9,7 @@ is aligned with the text word by word.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from visitcast.llm.words import ALPHANUMERIC, Words, in_chunks, mix, read_words
 #: look at three of up to six words.  If half of a passage's words, and five at
 #: least, are in place, three of them lie within six words, so one mask hits.
 MASKS = tuple("1" + "".join("01"[i == middle] for i in range(1, last)) + "1" for last in range(2, 6) for middle in range(1, last))
-#: Shorter passages can't be told from chance and match nothing.
+#: Shorter passages are found only word for word, as others can't be told from chance.
 LEAST_WORDS = 5
 #: A text contains a passage if it has this share of its words in order.
 LEAST_SHARE = 0.5
@@ -36,6 +37,7 @@ SHIFT_COST = 3
 PART_CHARS = 16 << 20
 FILTER_BITS = 22
 BLOCK_WORDS = 1 << 17
+BLOCK_HITS = 1 << 18
 
 
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -98,23 +100,52 @@ class Index:
     def overlaps(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the passages it contains, with the word where each begins."""
         words = read_words(texts, ALPHANUMERIC)
-        owner, found = words.text_of_word(), [np.zeros((3, 0), np.int64)]
+        owner, places = words.text_of_word(), self._verbatim(words)
+        hits, per_word = [], np.zeros(len(owner) + 1, np.int64)
         for mask in MASKS:
             own = seeds(words.hashes, mask)
             at = np.flatnonzero(self.filters[mask][own >> np.uint64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(self.seeds[mask], own[at], side) for side in ("left", "right"))
-            hit = np.repeat(np.arange(len(at)), high - low)
-            entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[hit]
-            item, offset = self.places[mask][entry].T
-            found.append(np.stack([owner[at[hit]], item, at[hit] - offset]))
-        text, item, start = np.concatenate(found, axis=1)
-        order = np.lexsort((start, text, item, np.diff(self.first)[item]))
-        text, item, start = text[order], item[order], start[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] != start[:-1])
-        return self._confirmed(words, text[new], item[new], start[new])
-
-    def _confirmed(self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> list[list[dict]]:
+            at, low, high = (x[high > low] for x in (at, low, high))
+            per_word[at + 1] += high - low
+            hits.append((self.places[mask], at, low, high))
+        total, begin = np.cumsum(per_word), 0
+        # A phrase may begin thousands of passages, so hits are followed up a stretch of words at a time.
+        while total[begin] < total[-1]:
+            end = max(begin + 1, int(np.searchsorted(total, total[begin] + BLOCK_HITS, "right")) - 1)
+            found = [np.zeros((3, 0), np.int64)]
+            for entries, at, low, high in hits:
+                some = slice(*np.searchsorted(at, (begin, end)))
+                size = high[some] - low[some]
+                entry = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low[some], size)
+                item, offset = entries[entry].T
+                place = np.repeat(at[some], size)
+                found.append(np.stack([owner[place], item, place - offset]))
+            text, item, start = np.concatenate(found, axis=1)
+            order = np.lexsort((start, text, item, np.diff(self.first)[item]))
+            text, item, start = text[order], item[order], start[order]
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] != start[:-1])
+            places += self._confirmed(words, text[new], item[new], start[new])
+            begin = end
+        return self._apart(words, places)
+
+    def _verbatim(self, words: Words) -> list[tuple]:
+        """Places of the passages too short for seeds, which must stand there word for word."""
+        owner, size, places = words.text_of_word(), np.diff(self.first), []
+        for n in range(1, LEAST_WORDS):
+            items = np.flatnonzero(size == n)
+            if not len(items):
+                continue
+            wanted, own = seeds(self.hashes, "1" * n)[self.first[items]], seeds(words.hashes, "1" * n)
+            order = np.argsort(wanted, kind="stable")
+            at = np.flatnonzero(np.isin(own, wanted) & (owner[:len(own)] == owner[len(owner) - len(own):]))
+            low, high = (np.searchsorted(wanted[order], own[at], side) for side in ("left", "right"))
+            for place, first, last in zip(at.tolist(), low.tolist(), high.tolist()):
+                places += [(int(owner[place]), int(items[i]), -n, place, n) for i in order[first:last]]
+        return places
+
+    def _confirmed(self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> list[tuple]:
         """The places, sorted by passage length, where the passage really stands."""
         size, places, begin = np.diff(self.first)[item], [], 0
         while begin < len(text):
@@ -135,12 +166,17 @@ class Index:
             able = able[sure]
             places += zip(t[able].tolist(), p[able].tolist(), (-equal[sure]).tolist(), (s[able] + shift[sure]).tolist(), n[able].tolist())
             begin = end
+        return places
+
+    def _apart(self, words: Words, places: list[tuple]) -> list[list[dict]]:
+        """The best of all places where a passage would overlap itself."""
         out: list[list[dict]] = [[] for _ in range(len(words))]
         kept: dict[tuple[int, int], list[int]] = {}
-        for t, p, equal, s, n in sorted(places):
+        for t, p, equal, s, n in sorted(set(places)):
             others = kept.setdefault((t, p), [])
-            if all(abs(s - other) >= min(n, MOST_SHIFT + 1) for other in others):
-                others.append(s)
+            i = bisect_left(others, s)
+            if all(abs(s - other) >= min(n, MOST_SHIFT + 1) for other in others[max(0, i - 1):i + 1]):
+                others.insert(i, s)
                 out[t].append({"item_id": self.ids[p], "first_word": int(s - words.first[t]), "n_words": n, "n_equal": -equal})
         return out
 
@@ -164,8 +200,8 @@ def benchmark_overlaps(benchmark: DataFrame, item: str = "item_id", passage: str
 
     Words are letters and digits, lower case; ``first_word`` is negative if
     a passage's beginning is cut off.  Null and empty texts contain nothing,
-    and passages that are null or shorter than ``LEAST_WORDS`` words are
-    never found.  Repeated passages are each reported.  A long benchmark is
+    and passages that are null or without words are never found; those
+    shorter than ``LEAST_WORDS`` words only word for word.  Repeated passages are each reported.  A long benchmark is
     matched part by part.
     """
     rows = benchmark.where(F.col(passage).isNotNull()).select(F.col(item).cast("bigint").alias("id"), F.col(passage).alias("text"))
