@@ -38,7 +38,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not.  Null and empty
+    texts count as texts without any known word, and all documents stay if
+    none has a label to learn from."""
     model = toxicity.learn(docs, queries.read(spark, source_dir, "labels"), "doc_id", "toxic")
     return docs.where(toxicity.scorer(model)(F.col("text")) < 0.5)
 
@@ -49,21 +51,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     Rows are told apart by a number of their own, as ids may be null or
     repeated.  The numbers are stored, so that they stay the same in every use.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(lowest.alias("lowest")).select("lowest._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = "_row" + "_" * max(map(len, docs.columns))
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select(row, "text"), row).join(rows.select(row, "doc_id"), row)
+    lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(lowest.alias("lowest")).select(f"lowest.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
+
+
+#: Benchmark passages of fewer words stand in clean documents too.
+LEAST_PASSAGE = 3
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
+    """Drop documents that contain a benchmark passage of ``LEAST_PASSAGE``
+    words or more.  Null and empty texts stay."""
     overlaps = decontaminate.benchmark_overlaps(queries.read(spark, source_dir, "benchmark"))
-    return docs.where(F.size(overlaps(F.col("text"))) == 0)
+    return docs.where(~F.exists(overlaps(F.col("text")), lambda found: found["n_words"] >= LEAST_PASSAGE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token pieces of all documents, placed in sequences of 4,096 tokens."""
+    """Token pieces of all documents, placed in sequences of 4,096 tokens.
+    Null and empty texts are an end token; an empty table has no pieces."""
     return packing.pack(docs, tokens.encoder(queries.tokenizer_file("word_bpe_49k.json")))
 
 
