@@ -144,6 +144,24 @@ def test_languages_also_of_mixed_words(spark):
     assert [r[0].lang for r in odd.select(identify(F.col("text"))).collect()] == ["und"] * 3 + ["x"]
 
 
+def test_words_of_mixed_texts_are_labelled(spark, empty):
+    # Two made-up languages with their own syllables; texts switch between them every dozen words.
+    syllables = {"x": ["ka", "to", "ri"], "y": ["wen", "gul", "sch"]}
+    speak = lambda r, lang, n: ["".join(r.choice(syllables[lang], 3)) for _ in range(n)]
+    rows = [(i, "xy"[i % 2], " ".join(speak(np.random.default_rng(i), "xy"[i % 2], 40))) for i in range(200)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"), "doc_id", "lang")
+    mixed = [" ".join(w for part in "xyx" for w in speak(np.random.default_rng(i), part, 12)) for i in range(500, 520)]
+    texts = spark.createDataFrame([(t,) for t in [*mixed, None, "", "12 !?"]], "text string")
+    *got, null, blank, digits = [r[0] for r in texts.select(language.word_labeller(*model)(F.col("text"))).collect()]
+    labels = [[part.lang for part in parts for _ in range(part.n_words)] for parts in got]
+    right = sum(a == b for found in labels for a, b in zip(found, "x" * 12 + "y" * 12 + "x" * 12, strict=True))
+    assert right >= 0.97 * 36 * len(got) and null == blank == digits == []
+    assert all(p.first_word == sum(q.n_words for q in parts[:i]) for parts in got for i, p in enumerate(parts))
+    nothing = language.learn(empty.withColumn("lang", F.lit(None).cast("string")), "doc_id", "lang")
+    assert nothing[0] == [] and texts.select(language.identifier(*nothing)(F.col("text")).alias("f")).where("f.lang <> 'und'").count() == 0
+    assert texts.where(F.size(language.word_labeller(*nothing)(F.col("text"))) > 0).count() == 0
+
+
 def test_passages_with_replaced_words_are_found(spark):
     passage = text(900, 25).split()
     changed = [w if i % 6 else "other" for i, w in enumerate(passage)]

@@ -20,9 +20,8 @@ from visitcast.llm.words import LETTERS, in_chunks, read_words
 
 TABLE = 1 << 16
 UNKNOWN = "und"
-#: Per language, about this many documents are learned from, drawn by a hash
-#: of their id, and of each at most so many characters from a drawn place.
-SAMPLE_DOCS, SAMPLE_CHARS = 1_000, 1_000
+#: Per language, about this many whole documents are learned from, drawn by a hash of their id.
+SAMPLE_DOCS = 400
 STRETCH, SEQUENCE, BATCH, PASSES, RATE = 24, 64, 256, 3, 0.2
 CHAIN_BYTES = 8 << 20
 
@@ -90,22 +89,18 @@ def learn(docs: DataFrame, key: str, lang: str, text: str = "text") -> tuple[lis
     """Languages, feature weights and transitions, learned from the rows whose
     text and language are not null.
 
-    The sample is bounded for each language (``SAMPLE_DOCS`` documents,
-    ``SAMPLE_CHARS`` characters of each) and fits on the driver.  Stretches
-    of different documents are joined to sequences, so that changes of
-    language occur to learn from.
+    The sample is bounded for each language (``SAMPLE_DOCS`` documents) and
+    fits on the driver.  Stretches of different documents are joined to
+    sequences, so that changes of language occur to learn from.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, lang, text)
     counts = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
     languages = sorted(counts)
     if not languages:
         return [], np.zeros((4 * TABLE, 0), np.float32), np.zeros((0, 0), np.float32)
-    draw = lambda salt: F.pmod(F.xxhash64(F.lit(salt), key), F.lit(1 << 20))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int((1 << 20) * min(1, SAMPLE_DOCS / n)))])
-    room = F.greatest(F.char_length(text) - SAMPLE_CHARS, F.lit(0))
-    sample = (known.where(draw(1) < F.try_element_at(share, F.col(lang)))
-              .select(key, lang, F.substring(text, (room * draw(2) / (1 << 20)).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"))
-              .toArrow().combine_chunks().sort_by([(key, "ascending"), ("text", "ascending")]))
+    sample = (known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < F.try_element_at(share, F.col(lang)))
+              .select(key, lang, F.col(text).alias("text")).toArrow().combine_chunks().sort_by([(key, "ascending"), ("text", "ascending")]))
     texts = sample.column("text").combine_chunks()
     grams, starts, lexicon, first = word_features(texts)
     label = np.repeat(np.searchsorted(languages, sample.column(lang).to_pylist()), np.diff(first))
@@ -143,6 +138,47 @@ def _fit(grams, starts, lexicon, label, labels) -> tuple[np.ndarray, np.ndarray]
     return weights, transition
 
 
+def word_chances(texts: pa.Array, weights: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each language at each word, and the first word of each text."""
+    found, counts = [np.zeros((0, weights.shape[1]), weights.dtype)], [np.zeros(1, np.int64)]
+    for some in in_chunks(texts, CHAIN_BYTES // 8):
+        grams, starts, lexicon, first = word_features(some)
+        found.append(emissions(weights, grams, starts, lexicon))
+        counts.append(np.diff(first))
+    emission, first = np.concatenate(found), np.cumsum(np.concatenate(counts))
+    if not emission.size:
+        return emission, first
+    return forward_backward(emission, first, transition)[0], first
+
+
+def word_labeller(languages: list[str], weights: np.ndarray, transition: np.ndarray) -> Callable[[Column], Column]:
+    """A column function from texts to their stretches of one language:
+    ``lang``, ``first_word`` (words from 0, runs of letters) and ``n_words``.
+
+    Null texts and texts without letters have no stretches, and none has any
+    if no language was learned.
+    """
+    kind = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
+
+    @F.arrow_udf("array<struct<lang: string, first_word: int, n_words: int>>")
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sizes, parts = [np.zeros(1, np.int64)], [np.zeros((3, 0), np.int64)]
+            for chain in in_chunks(batch, CHAIN_BYTES):
+                chance, first = word_chances(chain, weights, transition)
+                best = chance.argmax(axis=1) if chance.size else np.zeros(0, np.int64)
+                owner = np.repeat(np.arange(len(chain)), np.diff(first))[:len(best)]
+                begins = np.flatnonzero(np.append(True, (best[1:] != best[:-1]) | (owner[1:] != owner[:-1]))[:len(best)])
+                sizes.append(np.bincount(owner[begins], minlength=len(chain)))
+                parts.append(np.stack([best[begins], begins - first[owner[begins]], np.diff(np.append(begins, len(best)))]))
+            lang, word, n = np.concatenate(parts, axis=1)
+            columns = [pa.array(languages, pa.string()).take(pa.array(lang)), pa.array(word.astype(np.int32)), pa.array(n.astype(np.int32))]
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)),
+                                           pa.StructArray.from_arrays(columns, fields=list(kind)))
+
+    return label
+
+
 def identifier(languages: list[str], weights: np.ndarray, transition: np.ndarray) -> Callable[[Column], Column]:
     """A column function from texts to ``lang``, ``score`` and ``known``: the
     language with the highest mean chance over all words, that mean, and how
@@ -161,18 +197,12 @@ def identifier(languages: list[str], weights: np.ndarray, transition: np.ndarray
         for batch in batches:
             best, score, known = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for chain in in_chunks(batch, CHAIN_BYTES):
-                found, counts = [], []
-                for texts in in_chunks(chain, CHAIN_BYTES // 8):
-                    grams, starts, lexicon, first = word_features(texts)
-                    found.append(emissions(weights, grams, starts, lexicon))
-                    counts.append(np.diff(first))
-                count = np.concatenate(counts)
-                first = np.concatenate([[0], np.cumsum(count)])
+                chance, first = word_chances(chain, weights, transition)
+                count = np.diff(first)
                 lettered = pc.fill_null(pc.match_substring_regex(chain, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 sure = lettered & (count > 0) & (len(languages) > 0)
                 mean, certain = np.zeros((len(count), max(1, len(languages)))), np.zeros(len(count))
                 if len(languages) and first[-1]:
-                    chance, _ = forward_backward(np.concatenate(found), first, transition)
                     mean[count > 0] = np.add.reduceat(chance, first[:-1][count > 0], dtype=np.float64) / count[count > 0, None]
                     certain[count > 0] = np.add.reduceat(chance.max(axis=1), first[:-1][count > 0], dtype=np.float64)
                 best.append(np.where(sure, mean.argmax(axis=1), len(languages)))
