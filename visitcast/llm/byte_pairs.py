@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
@@ -32,6 +33,9 @@ KEPT = 70_000
 #: Longer ones are rare and not kept.
 KEPT_LENGTH = 32
 
+#: Windows of at most so many bytes are merged without a queue.
+SCANNED = 48
+
 Tokens = tuple[int, ...]
 
 
@@ -41,6 +45,7 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.bytes_of = {i: b for b, i in ranks.items()}
+        self.spelled = pa.array([self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)], pa.binary())
         self.split = regex.compile(pattern).findall
         self.words, self.halves, self.windows = _Kept(self._word), _Kept(self._half), _Kept(self._window)
 
@@ -55,6 +60,18 @@ class BytePairs:
             return self.decode(ids[:half]) + self.decode(ids[half:])
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
+    def decode_column(self, ids: pa.Array) -> pa.Array:
+        """Bytes of each list of ids.  The bytes of all ids lie side by side in
+        one buffer, where joining two neighbours, on every level of the
+        tree, only takes away the border between them."""
+        leaves = self.spelled.take(ids.flatten())
+        if leaves.null_count:
+            raise ValueError("an id is null or outside the vocabulary")
+        _, borders, data = leaves.buffers()
+        borders = np.frombuffer(borders, np.int32)[leaves.offset:leaves.offset + len(leaves) + 1] if len(leaves) else np.zeros(1, np.int32)
+        first = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(borders[first].tobytes()), data or pa.py_buffer(b"")])
+
     def _word(self, word: str) -> bytes:
         whole = self.ranks.get(word.encode())
         return array("i", self._half(word) if whole is None else [whole]).tobytes()
@@ -88,6 +105,8 @@ class BytePairs:
         """Tokens of a window: neighbours of the lowest rank become one token,
         the leftmost first, until no two neighbours are in the vocabulary."""
         size = len(data)
+        if size <= SCANNED:
+            return self._scanned(data)
         end, before = [*range(1, size + 1)], [*range(-1, size)]
         waiting: list[tuple[int, int, int]] = []
 
@@ -114,6 +133,20 @@ class BytePairs:
         return tuple(found)
 
 
+    def _scanned(self, data: bytes) -> Tokens:
+        """As ``merged``, looking through all neighbours for each merge, which is faster for few."""
+        rank, none = self.ranks.get, 1 << 31
+        border, pairs = [*range(len(data) + 1)], [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            del border[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(data[border[i]:border[i + 2]], none)
+            if i:
+                pairs[i - 1] = rank(data[border[i - 1]:border[i + 1]], none)
+        return tuple([self.ranks[data[a:b]] for a, b in zip(border, border[1:])])
+
+
 class _Kept(dict):
     """Results by key, computed when first asked for.  When full, they are
     set aside, and only those asked for again come back."""
@@ -166,7 +199,6 @@ def codec(path: str, pattern: str = PATTERN) -> tuple[Callable, Callable]:
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        pairs = _loaded_pairs(content, pattern)
-        return pa.array([pairs.decode(i.as_py() or []) for i in ids], pa.binary())
+        return _loaded_pairs(content, pattern).decode_column(ids)
 
     return encode, decode
