@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from visitcast.functions import district_code
+from visitcast.operators.models import Geography, visitors_conformed
 from visitcast.operators.sizing import broadcast_if_small
+from visitcast.operators.staging import stg_district, stg_visitors
 from visitcast.schemas import TOURISM_COLUMNS
 
 
@@ -225,3 +227,44 @@ def archive_vs_table_diff(archive_ok: DataFrame, tourism: DataFrame) -> DataFram
     """Visitor rows whose count in the clean archive lines differs from their
     count in the visitor table."""
     return multiset_diff(archive_ok, tourism, TOURISM_COLUMNS, "archive_count", "table_count")
+
+
+def _placed_spots(geo: Geography) -> DataFrame:
+    """Every spot name of the dimension with each of its districts."""
+    return geo.dim().select("spotName", "cityNm", "signguNm").distinct()
+
+
+def visitor_row_accounting(tourism: DataFrame, weather_info: DataFrame, geo: Geography) -> DataFrame:
+    """Visitor rows per day by what keeps them out of the fact, or 'used'.
+
+    Rows are counted by day and district code before they meet districts,
+    spots and weather, so a hot day or district costs no more than others."""
+    names = ["cityNm", "signguNm"]
+    spots = _placed_spots(geo).dropna(subset=names)
+    readings = weather_info.select("spotName", F.to_date("tm").alias("day")).distinct()
+    weather = readings.join(geo.dim_side(spots), "spotName").select("day", *names).distinct().withColumn("weather", F.lit(True))
+    raw = stg_visitors(tourism).groupBy(F.col("baseYmd").alias("day"), "signguCode").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("touNum").alias("visitors"))
+    districts = stg_district(geo.signgu).join(spots.select(*names).distinct().withColumn("spot", F.lit(True)), names, "left") \
+        .withColumn("known", F.lit(True))
+    found = raw.join(districts, "signguCode", "left").join(weather, ["day", *names], "left") \
+        .groupBy("day", "signguCode").agg(F.first("rows").alias("rows"), F.first("visitors").alias("visitors"),
+                                          *[F.max(c).alias(c) for c in ("known", "spot", "weather")])
+    reason = (F.when(F.col("day").isNull(), "no_day").when(F.col("known").isNull(), "unknown_code")
+              .when(F.col("spot").isNull(), "no_spot").when(F.col("weather").isNull(), "no_weather").otherwise("used"))
+    return found.groupBy(F.lit("visitors").alias("feed"), "day", reason.alias("reason")).agg(
+        F.sum("rows").alias("rows"), F.sum("visitors").alias("visitors"))
+
+
+def weather_row_accounting(weather_info: DataFrame, tourism: DataFrame, geo: Geography) -> DataFrame:
+    """Weather rows per day by what keeps them out of the fact, or 'used'."""
+    names = ["cityNm", "signguNm"]
+    visitors = visitors_conformed(tourism, geo).select(F.col("baseYmd").alias("day"), *names).distinct().withColumn("visitors", F.lit(True))
+    raw = weather_info.groupBy(F.to_date("tm").alias("day"), "spotName").agg(F.count(F.lit(1)).alias("rows"))
+    spots = _placed_spots(geo).select("*", F.lit(True).alias("known"), F.expr("nvl2(cityNm, nvl2(signguNm, true, null), null)").alias("placed"))
+    found = raw.join(geo.dim_side(spots), "spotName", "left").join(visitors, ["day", *names], "left") \
+        .groupBy("day", "spotName").agg(F.first("rows").alias("rows"), *[F.max(c).alias(c) for c in ("known", "placed", "visitors")])
+    reason = (F.when(F.col("known").isNull(), "unknown_spot").when(F.col("placed").isNull(), "no_district")
+              .when(F.col("visitors").isNull(), "no_visitors").otherwise("used"))
+    return found.groupBy(F.lit("weather").alias("feed"), "day", reason.alias("reason")).agg(
+        F.sum("rows").alias("rows"), F.lit(None).cast("double").alias("visitors"))

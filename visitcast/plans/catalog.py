@@ -15,12 +15,14 @@ from pyspark.sql import functions as _F
 
 from visitcast.operators import models as M
 from visitcast.operators import quality as Q
+from visitcast.plans import courses as C
 from visitcast.plans import loads as L
 from visitcast.plans import reports as R
 from visitcast.plans import stats as ST
 from visitcast.plans import warehouse as WH
 from visitcast.plans.workspace import new_warehouse
 from visitcast.sources import archive as A
+from visitcast.sources import raw_tables as RT
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
 from visitcast.sources.tables import Sources
@@ -205,6 +207,14 @@ def validate_spot_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.validate_spot_catalogue(s.tourist_spot, s.signgu)
 
 
+def raw_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many raw rows of each feed and day reach the fact, and why the others don't."""
+    s = Sources(spark, source_dir)
+    geo = _geo(s)
+    return Q.visitor_row_accounting(s.tourism, s.weather_info, geo).unionByName(
+        Q.weather_row_accounting(s.weather_info, s.tourism, geo))
+
+
 def archive_vs_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return Q.archive_vs_table_diff(A.archive_rows(s.archive_lines), s.tourism)
@@ -291,6 +301,18 @@ def course_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.course_weather_summary(s.weather_requests, WF.type_items(s.weather_items))
 
 
+def course_rain_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outdoor stops that would be wet, per course and forecast day."""
+    s = Sources(spark, source_dir)
+    return C.rain_outlook(R.latest_forecasts(s.weather_requests, WF.type_items(s.weather_items)), s.tourist_spot)
+
+
+def spot_dry_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of dry hours in each spot's forecasts."""
+    s = Sources(spark, source_dir)
+    return C.dry_windows(R.latest_forecasts(s.weather_requests, WF.type_items(s.weather_items)))
+
+
 def forecast_revision_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disagreement between successive forecasts of one spot and hour."""
     s = Sources(spark, source_dir)
@@ -340,6 +362,12 @@ def latest_weather_day(requests: DataFrame, items: DataFrame) -> _dt.date:
     return row["d"]
 
 
+def store_raw_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite both raw tables by day; rows stored for each day."""
+    _, wh = _seeded(spark, source_dir, "by-day")
+    return RT.store_by_day(wh)
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     _, wh = _seeded(spark, source_dir, "refresh")
     return WH.refresh_warehouse(wh)

@@ -76,7 +76,7 @@ def replace_visitors_via_archive(wh: Warehouse, history: DataFrame) -> None:
     table from that archive alone."""
     target = wh.path(f"{ARCHIVE}/{_version()}")
     A.write_archive(history, target)
-    wh.replace(A.read_archive(wh.spark, target), "tourism")
+    W.replace_tourism(wh, A.read_archive(wh.spark, target))
 
 
 def _version() -> str:
@@ -101,7 +101,7 @@ def recover_visitors_from_archive(wh: Warehouse, lines: DataFrame, refresh: bool
     bad = parsed.where(F.col("status") != A.OK).limit(1).collect()
     if bad:
         raise RejectedArchive(f"archive line rejected: {bad[0].asDict()}")
-    wh.replace(parsed.select(*schemas.TOURISM_COLUMNS), "tourism")
+    W.replace_tourism(wh, parsed.select(*schemas.TOURISM_COLUMNS))
     if refresh:
         W.refresh_warehouse(wh)
     return W.read_tourism(wh)
@@ -111,7 +111,7 @@ def bulk_load_validated(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Load clean archive lines into the visitor table and set the others
     apart with their reason.  Returns every line with its status."""
     parsed = A.parse_archive_lines(lines)
-    wh.replace(parsed.where(F.col("status") == A.OK).select(*schemas.TOURISM_COLUMNS), "tourism")
+    W.replace_tourism(wh, parsed.where(F.col("status") == A.OK).select(*schemas.TOURISM_COLUMNS))
     rejected = parsed.where(F.col("status") != A.OK) \
         .select("file_name", "line_no", "status").dropDuplicates()
     wh.append(lines.dropDuplicates(["file_name", "line_no"]).join(rejected, ["file_name", "line_no"]),
@@ -193,7 +193,7 @@ def append_weather(wh: Warehouse, batch: DataFrame) -> None:
     failed job leaves none.  An empty batch is refused."""
     if batch.limit(1).count() == 0:
         raise NoUsableData("empty weather batch")
-    wh.append(batch.select(*schemas.WEATHER_COLUMNS), "weather_info")
+    W.append_weather(wh, batch)
 
 
 def ingest_weather_daily(wh: Warehouse, requests: DataFrame, items: DataFrame,
@@ -298,7 +298,7 @@ def backfill(wh: Warehouse, pages: DataFrame, requests: DataFrame, items: DataFr
         replace_visitors_via_archive(
             wh, W.read_tourism(wh).unionByName(staged_v.select(*schemas.TOURISM_COLUMNS)))
     if staged_w.limit(1).count() > 0:
-        wh.append(staged_w.select(*schemas.WEATHER_COLUMNS), "weather_info")
+        W.append_weather(wh, staged_w)
     if refresh:
         W.refresh_warehouse(wh)
     return spark.read.parquet(spath)

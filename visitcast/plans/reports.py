@@ -255,15 +255,20 @@ def forecast_revision_spread(requests: DataFrame, typed_items: DataFrame) -> Dat
         F.stddev_pop("pop").alias("pop_sd")).where(F.col("run_days") >= 2)
 
 
-def course_weather_summary(requests: DataFrame, typed_items: DataFrame) -> DataFrame:
-    """Per course and run day, the latest successful call with items and
-    what its items said."""
+def latest_forecasts(requests: DataFrame, typed_items: DataFrame) -> DataFrame:
+    """Items of the latest successful call with items per course and run day."""
     counts = typed_items.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
     ok = requests.where(F.col("http_status") == 200).join(counts, "request_id")
     chosen = ok.groupBy("course_id", "run_date").agg(
         F.max(F.struct("fetched_at", "request_id")).alias("_best")) \
         .select("course_id", "run_date", F.col("_best.request_id").alias("request_id"))
-    items = typed_items.drop("course_id").join(chosen, "request_id")
+    return typed_items.drop("course_id").join(chosen, "request_id")
+
+
+def course_weather_summary(requests: DataFrame, typed_items: DataFrame) -> DataFrame:
+    """Per course and run day, the latest successful call with items and
+    what its items said."""
+    items = latest_forecasts(requests, typed_items)
     return items.groupBy("course_id", "run_date", "request_id").agg(
         F.count_distinct("spotName").alias("spots"), F.count_distinct("tm").alias("times"),
         F.avg("th3").alias("th3_mean"), F.max("pop").alias("pop_max"),

@@ -22,6 +22,7 @@ from visitcast import schemas
 from visitcast.operators import models as M
 from visitcast.operators.incremental import (delete_insert, new_days_only,
                                              require_same_schema)
+from visitcast.sources.raw_tables import append_weather, read_tourism, read_weather, replace_tourism
 from visitcast.sources.tables import Warehouse
 
 DIM, FACT, BY_CITY, BY_CITY_TOTAL = ("dim_tourist_spot", "fact_tour_weather", "by_city",
@@ -222,17 +223,6 @@ def read_dim(wh: Warehouse) -> DataFrame | None:
     return _read_versioned(wh, DIM, [f.name for f in schemas.DIM_TOURIST_SPOT.fields])
 
 
-def read_tourism(wh: Warehouse) -> DataFrame:
-    df = wh.read("tourism")
-    return df.select(*schemas.TOURISM_COLUMNS) if df is not None else \
-        _empty(wh.spark, schemas.TOURISM)
-
-
-def read_weather(wh: Warehouse) -> DataFrame:
-    df = wh.read_appended("weather_info", schemas.WEATHER_INFO)
-    return df if df is not None else _empty(wh.spark, schemas.WEATHER_INFO)
-
-
 def refresh_marts_for_days(wh: Warehouse, days: list, geo: M.Geography | None = None) -> None:
     """Recompute both marts for the given days only, rewriting those day
     partitions of the current mart versions; other days stay untouched."""
@@ -293,14 +283,17 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
     geo = geo_new.with_dim(read_dim(wh))
     covered = wh.read(MARTS_DIM)
     marts_stale = dim_changed or covered is None or covered.first()[0] != wh.current(DIM)
-    weather, visitors = read_weather(wh), read_tourism(wh)
+    fact = FactTable(wh)
+    # Named days select the files to read where the raw tables are laid out by day.
+    loaded = [r["baseYmd"] for r in fact.loaded_days().collect()]
+    weather = read_weather(wh, lambda day: ~day.isin(loaded))
+    visitors = read_tourism(wh).where(~F.col("baseYmd").isin(loaded))
     if extra_weather is not None:
         weather = weather.unionByName(extra_weather)
     if extra_visitors is not None:
         key = ["baseYmd", "signguCode", "touDivNm"]
         visitors = visitors.join(extra_visitors.select(*key), key, "left_anti").select(*schemas.TOURISM_COLUMNS) \
             .unionByName(extra_visitors)
-    fact = FactTable(wh)
     fact.update(fact.new_rows(weather, visitors, geo))
     if marts_stale or wh.current(BY_CITY_TOTAL) is None:
         rebuild_marts(wh, geo)
@@ -314,6 +307,6 @@ def seed_warehouse(wh: Warehouse, sources) -> Warehouse:
     """Load raw tables and lookups into an empty warehouse (a restore from
     a folder of raw tables)."""
     load_lookups(wh, {n: getattr(sources, n) for n in LOOKUPS})
-    wh.replace(sources.tourism, "tourism")
-    wh.append(sources.weather_info, "weather_info")
+    replace_tourism(wh, sources.tourism)
+    append_weather(wh, sources.weather_info)
     return wh

@@ -96,6 +96,8 @@ def new_version_name() -> str:
 # Ending of version names that tables share, and the folder of their markers.
 TOGETHER = "-together"
 SWITCHES = "_switches"
+# Beginning of the batch folders of an appended table that is laid out by day.
+BY_DAY = "batch="
 
 
 def committed_version(spark: SparkSession, table_path: str) -> str | None:
@@ -110,9 +112,20 @@ def committed_version(spark: SparkSession, table_path: str) -> str | None:
 
 
 def committed_batches(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of an appended table whose write committed, in one listing."""
-    fs, p = _hadoop_path(spark, f"{table_path}/v*/_SUCCESS")
-    return sorted(str(s.getPath().getParent()) for s in fs.globStatus(p) or [])
+    """Folders of an appended table whose write committed, oldest first.
+
+    A batch that switched together with other tables is a copy of all batches
+    before it and takes their place."""
+    fs, p = _hadoop_path(spark, f"{table_path}/*v*/_SUCCESS")
+    names = sorted((s.getPath().getParent().getName() for s in fs.globStatus(p) or []), key=lambda n: n.removeprefix(BY_DAY))
+    root, kept = table_path.rpartition("/")[0], []
+    for name in reversed(names):
+        if not name.endswith(TOGETHER):
+            kept.append(name)
+        elif path_exists(spark, f"{root}/{SWITCHES}/{name.removeprefix(BY_DAY)}"):
+            kept.append(name)
+            break
+    return [f"{table_path}/{name}" for name in reversed(kept)]
 
 
 class Warehouse:
@@ -126,10 +139,10 @@ class Warehouse:
 
     # Replaced tables -------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet", **options) -> str:
+                fmt: str = "parquet", version: str | None = None, **options) -> str:
         """Write ``df`` as the new version of ``name``; readers switch to it
         only once the write has committed."""
-        target = f"{self.path(name)}/{new_version_name()}"
+        target = f"{self.path(name)}/{version or new_version_name()}"
         if partition_by:
             df = rebalance(df, *partition_by)
         w = df.write.mode("errorifexists").format(fmt).options(**options)
@@ -144,6 +157,10 @@ class Warehouse:
         version = new_version_name() + TOGETHER
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
+        self.switch(version)
+
+    def switch(self, version: str) -> None:
+        """Show readers the versions of this shared name, all written before."""
         fs, marker = _hadoop_path(self.spark, f"{self.path(SWITCHES)}/{version}")
         fs.create(marker, False).close()
 
@@ -184,7 +201,7 @@ class Warehouse:
         r = self.spark.read
         if schema is not None:
             r = r.schema(schema)
-        return r.parquet(*batches)
+        return r.option("basePath", self.path(name)).parquet(*batches)
 
     def overwrite_days(self, df: DataFrame, path: str, day_col: str = "baseYmd") -> None:
         """Rewrite exactly the day partitions present in ``df``."""
