@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import D, TS, frame, worked_example
 from test_warehouse import files_under, rows, seeded
@@ -109,6 +110,36 @@ def test_an_unreadable_lookup_file_leaves_all_three_tables(spark, built, name, t
     assert lookups.SCHEMAS.keys() == before.keys()
 
 
+def as_lines(spark, tables):
+    """Lookup tables as lines of CSV files."""
+    text = lambda row: ",".join("" if v is None else str(v) for v in row)
+    return lookup_lines(spark, {n: "\n".join([",".join(df.columns), *map(text, df.collect())]) for n, df in tables.items()})
+
+
+def test_a_lookup_edition_reaches_loaded_days_and_rewrites_only_those(spark, built):
+    wh, t = built
+    other_day = [f for f in files_under(wh.root) if "baseYmd=2021-01-02" in f]
+    edition = {n: t[n] for n in WH.LOOKUPS}
+    # B moves to another district, and the district of C is gone; only A has readings on the other day.
+    edition["tourist_spot"] = t["tourist_spot"].withColumn("signgu_code", F.expr("if(spot_name = 'B', '11140', signgu_code)"))
+    edition["signgu"] = t["signgu"].where("signgu_name != '춘천시'")
+    L.apply_lookup_edition(wh, as_lines(spark, edition))
+    assert_rebuilt(wh, t | edition)
+    assert {r.signguNm for r in WH.read_by_city(wh).collect()} == {"종로구", "중구"}
+    assert [f for f in files_under(wh.root) if "baseYmd=2021-01-02" in f] == other_day
+    stored = [f for f in files_under(wh.root) if "_staging" not in f]
+    L.apply_lookup_edition(wh, as_lines(spark, edition))
+    assert [f for f in files_under(wh.root) if "_staging" not in f] == stored
+
+
+def test_days_without_rows_under_the_new_edition_are_emptied(spark, built):
+    wh, t = built
+    edition = {n: t[n] for n in WH.LOOKUPS} | {"tourist_spot": t["tourist_spot"].where("spot_name = 'B'")}
+    L.apply_lookup_edition(wh, as_lines(spark, edition))
+    assert_rebuilt(wh, t | edition)
+    assert {r.baseYmd for r in WH.read_by_city(wh).collect()} == {D(2021, 1, 1)}
+
+
 def test_one_bad_line_refuses_its_file_only(spark, built):
     wh, _ = built
     head = "signguCode,signguNm,daywkDivNm,touDivNm,touNum,baseYmd"

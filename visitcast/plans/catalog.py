@@ -408,6 +408,13 @@ def reload_lookup_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.reload_lookup_files(wh, s.lookup_lines)
 
 
+def apply_lookup_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring a warehouse built over the old lookup tables to the new edition."""
+    s, wh = _seeded(spark, source_dir, "edition")
+    WH.refresh_warehouse(wh)
+    return L.apply_lookup_edition(wh, s.lookup_lines)
+
+
 def load_archive_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     s, wh = _seeded(spark, source_dir, "drop")
     return L.load_archive_drop(wh, s.archive_drop_lines)
@@ -507,6 +514,14 @@ def refresh_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     return WH.read_by_city_total(wh)
 
 
+def stream_marts_with_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both feeds into a built warehouse; late rows reopen loaded days."""
+    _, wh = _seeded(spark, source_dir, "late-rows")
+    WH.refresh_warehouse(wh)
+    SF.refresh_on_arrival(spark, source_dir, wh, late_rows=True)
+    return WH.read_by_city(wh)
+
+
 def district_weather_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per district: how visitors respond to temperature, wind and rain, the
     wet/dry visitor ratio and the weekend lift (the features the district

@@ -250,6 +250,17 @@ def reload_lookup_files(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return W.read_dim(wh)
 
 
+def apply_lookup_edition(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Carry a new edition of the lookup files through a built warehouse, also
+    into loaded days.  A file that can't be read leaves everything as it is.
+    Returns the mart by visitor class."""
+    path = wh.path(f"_staging/edition-{_version()}")
+    for name in W.LOOKUPS:
+        LU.read_lookup(lines, name).write.parquet(f"{path}/{name}")
+    W.change_lookups(wh, {name: wh.spark.read.schema(LU.SCHEMAS[name]).parquet(f"{path}/{name}") for name in W.LOOKUPS})
+    return W.read_by_city(wh)
+
+
 # Clean copies ---------------------------------------------------------------
 
 def write_clean_copy(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:

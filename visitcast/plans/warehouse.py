@@ -19,9 +19,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from visitcast import schemas
+from visitcast.functions import district_code
 from visitcast.operators import models as M
 from visitcast.operators.incremental import (delete_insert, new_days_only,
                                              require_same_schema)
+from visitcast.operators.quality import multiset_diff
 from visitcast.sources.raw_tables import append_weather, read_tourism, read_weather, replace_tourism
 from visitcast.sources.tables import Warehouse
 
@@ -122,27 +124,34 @@ class FactTable:
             .select(*schemas.FACT_COLUMNS)
         return path, staged
 
-    def _write_days(self, staged: DataFrame, days: list, stop_after_rows=None) -> None:
+    def _write_days(self, staged: DataFrame, days: list, stop_after_rows=None, reopened: set = frozenset()) -> None:
         """Mark the days, rewrite them, record them in the day manifest, and
         only then clear the mark; a stop at any point leaves them marked,
-        so the next load redoes them."""
+        so the next load redoes them.  Reopened days are written only if their
+        rows change, and emptied if they have none any more."""
         # The stored days are read before the rewrite.
         before = {r["baseYmd"] for r in self.stored_days().collect()}
-        _write_day_list(self.wh, days, self.loading)
+        _write_day_list(self.wh, reopened | set(days), self.loading)
         if stop_after_rows is not None:
             self.wh.overwrite_days(stop_after_rows(staged), self.path)
             raise FactLoadInterrupted(f"load stopped with {len(days)} days in progress")
-        self.wh.overwrite_days(staged, self.path)
-        _write_day_list(self.wh, before | set(days), self.manifest)
-        _write_day_list(self.wh, _day_list(self.wh, MARTS_DUE) | set(days), MARTS_DUE)
+        if reopened:
+            self.wh.replace_days(staged, self.path, reopened)
+            staged = staged.where(~F.col("baseYmd").isin(list(reopened)))
+        if set(days) - reopened:
+            self.wh.overwrite_days(staged, self.path)
+        _write_day_list(self.wh, before - reopened | set(days), self.manifest)
+        _write_day_list(self.wh, _day_list(self.wh, MARTS_DUE) | reopened | set(days), MARTS_DUE)
         _write_day_list(self.wh, [], self.loading)
 
-    def update(self, batch: DataFrame, stop_after_rows=None) -> FactUpdate:
+    def update(self, batch: DataFrame, stop_after_rows=None, complete: bool = False) -> FactUpdate:
         """Add the batch rows of days not yet loaded; loaded days stay frozen,
         days left in progress by a stopped load are rewritten whole.
 
         ``stop_after_rows`` (a function picking part of the staged rows)
         stops the load after writing only that part, as a crash would.
+        A ``complete`` batch has all rows of the days not loaded, so a reopened
+        day without any is emptied.
         """
         target = self.read()
         if target is not None:
@@ -154,8 +163,9 @@ class FactTable:
         # The days of one load are bounded by the calendar; the list selects
         # the partitions to rewrite.
         days = sorted(r["baseYmd"] for r in staged.select("baseYmd").distinct().collect())
-        if days:
-            self._write_days(staged, days, stop_after_rows)
+        reopened = _day_list(self.wh, self.loading) if complete else set()
+        if days or reopened:
+            self._write_days(staged, days, stop_after_rows, reopened)
         _delete_own(self.spark, path)
         return FactUpdate(days)
 
@@ -239,8 +249,8 @@ def refresh_marts_for_days(wh: Warehouse, days: list, geo: M.Geography | None =
     spath = wh.path(f"_staging/{BY_CITY}-{uuid.uuid4().hex[:12]}")
     by_city.hint("rebalance").write.parquet(spath)
     staged = wh.spark.read.parquet(spath).select(*schemas.BY_CITY_COLUMNS)
-    wh.overwrite_days(staged, cur_city)
-    wh.overwrite_days(M.mart_by_city_total(staged), cur_total)
+    wh.replace_days(staged, cur_city, days)
+    wh.replace_days(M.mart_by_city_total(staged), cur_total, days)
     _delete_own(wh.spark, spath)
     _write_day_list(wh, _day_list(wh, MARTS_DUE) - set(days), MARTS_DUE)
 
@@ -255,8 +265,43 @@ def rebuild_marts(wh: Warehouse, geo: M.Geography) -> None:
         _write_day_list(wh, [], MARTS_DUE)
 
 
+def _record_marts_dim(wh: Warehouse) -> None:
+    """Both marts are complete for the current dimension."""
+    wh.replace(wh.spark.createDataFrame([(wh.current(DIM),)], "version string").coalesce(1), MARTS_DIM)
+
+
+def change_lookups(wh: Warehouse, lookups: dict[str, DataFrame]) -> None:
+    """Switch to new lookup tables and carry them into loaded days.
+
+    Only days with readings of a spot, or visitors of a district code, whose
+    place changes are computed again, and of these only days whose rows change
+    are written.  These days are reopened first, so a refresh after a stop
+    completes the change."""
+    if all(_same_rows(lookups[n], wh.read(n)) for n in LOOKUPS):
+        refresh_warehouse(wh)
+        return
+    old, new = stored_geography(wh), M.Geography(*[lookups[n] for n in reversed(LOOKUPS)])
+    spots = multiset_diff(old.dim(), new.dim(), old.dim().columns).select("spotName").distinct()
+    codes = multiset_diff(old.signgu, new.signgu, new.signgu.columns).select(F.col("signgu_code").alias("code")).distinct()
+    weather, visitors = read_weather(wh), read_tourism(wh)
+    touched = weather.join(old.dim_side(spots), "spotName", "left_semi").select(F.to_date("tm").alias("day")).union(
+        visitors.withColumn("code", district_code("signguCode")).join(codes, "code", "left_semi").select("baseYmd"))
+    # Days are bounded by the calendar.
+    days = {r["day"] for r in touched.distinct().collect()} - {None}
+    fact = FactTable(wh)
+    if days:
+        fact.reopen(days)
+    wh.replace_together(lookups)
+    geo = stored_geography(wh)
+    wh.replace(geo.dim(), DIM)
+    geo = geo.with_dim(read_dim(wh))
+    loaded = [r["baseYmd"] for r in fact.loaded_days().collect()]
+    fact.update(fact.new_rows(read_weather(wh, lambda day: ~day.isin(loaded)), visitors, geo), complete=True)
+    refresh_marts_for_days(wh, sorted(_day_list(wh, MARTS_DUE)), geo)
+    _record_marts_dim(wh)
+
+
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    from visitcast.operators.quality import multiset_diff
     return multiset_diff(a, b, a.columns).limit(1).count() == 0
 
 
@@ -294,10 +339,10 @@ def refresh_warehouse(wh: Warehouse, extra_visitors: DataFrame | None = None,
         key = ["baseYmd", "signguCode", "touDivNm"]
         visitors = visitors.join(extra_visitors.select(*key), key, "left_anti").select(*schemas.TOURISM_COLUMNS) \
             .unionByName(extra_visitors)
-    fact.update(fact.new_rows(weather, visitors, geo))
+    fact.update(fact.new_rows(weather, visitors, geo), complete=True)
     if marts_stale or wh.current(BY_CITY_TOTAL) is None:
         rebuild_marts(wh, geo)
-        wh.replace(wh.spark.createDataFrame([(wh.current(DIM),)], "version string").coalesce(1), MARTS_DIM)
+        _record_marts_dim(wh)
     else:
         refresh_marts_for_days(wh, sorted(_day_list(wh, MARTS_DUE)), geo)
     return read_by_city_total(wh)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from visitcast import schemas
-from visitcast.sources.tables import BY_DAY, TOGETHER, Warehouse, committed_batches, new_version_name
+from visitcast.sources.tables import BY_DAY, TOGETHER, Warehouse, committed_batches, content_by_day, new_version_name
 
 VISITORS, WEATHER = "tourism", "weather_info"
 # The weather table has no date column of its own to be laid out by.
@@ -64,14 +64,6 @@ def _write_weather_by_day(wh: Warehouse, rows: DataFrame, version: str) -> str:
     return wh.replace(rows.withColumn("day", F.to_date("tm")), WEATHER, partition_by=["day"], version=BY_DAY + version)
 
 
-def _content(rows: DataFrame, day: Column) -> set[tuple]:
-    """Number of rows and a checksum of them for each day, whatever their
-    order.  Column numbers are hashed too, as NULLs leave no trace in a hash."""
-    numbered = [x for i, c in enumerate(rows.columns) for x in (F.lit(i), F.col(c))]
-    days = rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)), F.sum(F.xxhash64(*numbered).cast("decimal(20,0)")))
-    return set(map(tuple, days.collect()))
-
-
 def store_by_day(wh: Warehouse) -> DataFrame:
     """Rewrite both raw tables by day and return how many rows each day has.
 
@@ -86,7 +78,7 @@ def store_by_day(wh: Warehouse) -> DataFrame:
                   (weather, F.to_date("tm"), _write_weather_by_day(wh, weather, version))]
         for table, day, path in copies:
             copy = wh.spark.read.schema(table.schema).parquet(path).select(*table.columns)
-            if _content(copy, day) != _content(table, day):
+            if content_by_day(copy, day) != content_by_day(table, day):
                 raise ContentChanged(f"the copy in {path} differs from its table, which stays in use")
         wh.switch(version)
     counts = [rows.groupBy(F.lit(name).alias("table"), day.alias("day")).agg(F.count(F.lit(1)).alias("rows"))

@@ -22,7 +22,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from visitcast import schemas
 
@@ -88,6 +89,14 @@ def rebalance(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def content_by_day(rows: DataFrame, day: Column) -> dict:
+    """Number of rows and a checksum of them for each day, whatever their
+    order.  Column numbers are hashed too, as NULLs leave no trace in a hash."""
+    numbered = [x for i, c in enumerate(rows.columns) for x in (F.lit(i), F.col(c))]
+    days = rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)), F.sum(F.xxhash64(*numbered).cast("decimal(20,0)")))
+    return {d: (n, checksum) for d, n, checksum in days.collect()}
+
+
 def new_version_name() -> str:
     """Sortable, unique version folder name."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -207,3 +216,17 @@ class Warehouse:
         """Rewrite exactly the day partitions present in ``df``."""
         (rebalance(df, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(day_col).parquet(path))
+
+    def replace_days(self, df: DataFrame, path: str, days, day_col: str = "baseYmd") -> None:
+        """Make the stored table hold the rows of ``df`` on these days and no
+        others.  Days that hold them already are not written."""
+        days = sorted(days)
+        stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns) if path_exists(self.spark, path) else df.limit(0)
+        old, new = (content_by_day(t.where(F.col(day_col).isin(days)), F.col(day_col)) for t in (stored, df))
+        changed = [d for d in new if new[d] != old.get(d)]
+        if changed:
+            self.overwrite_days(df.where(F.col(day_col).isin(changed)), path, day_col)
+        # Rewriting by partition leaves days without rows as they were.
+        nothing = self.spark.createDataFrame([], StructType([f for f in df.schema if f.name != day_col]))
+        for day in set(old) - set(new):
+            nothing.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")

@@ -277,16 +277,17 @@ def _forecast_days(layout: StreamLayout, request_ids: DataFrame) -> set:
 
 
 def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, interval: str = "60 seconds") -> list[StreamingQuery]:
+                       available_now: bool = True, interval: str = "60 seconds",
+                       late_rows: bool = False) -> list[StreamingQuery]:
     """Stream both feeds into the warehouse and refresh the fact and marts:
     once after all available input, so that a day's data may arrive in several
     micro-batches, or after every micro-batch of an endless stream.  The visitor table is the stored history plus
     the streamed rows (newest delivery per day, district and class); the
     weather table is the stored rows plus each streamed call's last item.
     A replayed batch lands over itself and the fact keeps loaded days
-    frozen, so restarts add no duplicates.  An endless stream reopens the
-    loaded days that a micro-batch has rows for, so that late rows reach the
-    marts; a stop before the refresh replays the batch and reopens them again."""
+    frozen, so restarts add no duplicates.  An endless stream, and one with
+    ``late_rows``, reopens the loaded days that a micro-batch has rows for, so
+    that late rows reach the marts; a stop before the refresh replays the batch and reopens them again."""
     from visitcast.plans import warehouse as WH
     layout = StreamLayout(wh.path("_stream"))
 
@@ -310,9 +311,10 @@ def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigg
         days = _visitor_rows(layout, untag(batch, "page"), epoch)
         requests, calls = untag(batch, "request"), untag(batch, "item")
         _weather_rows(layout, requests, calls, epoch)
-        if not available_now:
+        if late_rows or not available_now:
             ids = requests.select("request_id").union(calls.select("request_id")).distinct()
             WH.FactTable(wh).reopen_loaded(days | _forecast_days(layout, ids))
+        if not available_now:
             WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
 
     w = both.writeStream.foreachBatch(handle) \
