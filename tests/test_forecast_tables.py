@@ -5,9 +5,9 @@ import datetime as dt
 
 import pytest
 
-from builders import frame
+from builders import frame, spot_row
 from visitcast import schemas
-from visitcast.plans import reports
+from visitcast.plans import courses, reports
 from visitcast.sources import weather_feed as WF
 
 DAY = dt.date(2021, 1, 2)
@@ -38,3 +38,12 @@ def test_course_summary_does_not_broadcast_items(forecast):
     assert "BuildRight" in item_join(summary)
     row = summary.first()
     assert (row["request_id"], row["times"], row["items"]) == (2, 3, 3)
+
+
+def test_rain_outlook_does_not_broadcast_items(spark, forecast):
+    requests, items = forecast
+    stops = frame(spark, [spot_row("A", "11110")], schemas.TOURIST_SPOT)
+    outlook = courses.rain_outlook(reports.latest_forecasts(requests, WF.type_items(items)), stops)
+    assert "BuildRight" in item_join(outlook)
+    row = outlook.first()
+    assert (row["request_id"], row["outdoor_stops"], row["wet_stops"], row["pop_max"]) == (2, 1, 0, 10)
