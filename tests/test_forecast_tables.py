@@ -47,3 +47,11 @@ def test_rain_outlook_does_not_broadcast_items(spark, forecast):
     assert "BuildRight" in item_join(outlook)
     row = outlook.first()
     assert (row["request_id"], row["outdoor_stops"], row["wet_stops"], row["pop_max"]) == (2, 1, 0, 10)
+
+
+def test_dry_windows_cluster_items_once(forecast):
+    requests, items = forecast
+    windows = courses.dry_windows(reports.latest_forecasts(requests, WF.type_items(items)))
+    assert "BuildRight" in item_join(windows)
+    assert plan(windows).split("Join [request_id")[0].count("Exchange hashpartitioning") == 1
+    assert [(w["hours"], w["th3_mean"]) for w in windows.collect()] == [(3, 4.0)]

@@ -38,9 +38,9 @@ def dry_windows(forecasts: DataFrame) -> DataFrame:
 
     Hours in a row lie as far apart as their numbers, so time less number is
     the same for a whole run and names it.  A window function sees the hours
-    of one forecast of one spot."""
+    of one forecast of one spot, by which the rows are clustered once."""
     line = ["course_id", "run_date", "spotName"]
-    hours = forecasts.where("tm is not null").groupBy(*line, "tm").agg(F.max("pop").alias("pop"), F.avg("th3").alias("th3")) \
+    hours = forecasts.where("tm is not null").repartition(*line).groupBy(*line, "tm").agg(F.max("pop").alias("pop"), F.avg("th3").alias("th3")) \
         .where(F.col("pop") < WET_MIN_POP)
     seconds = F.unix_date(F.to_date("tm")).cast("long") * 86400 + F.hour("tm") * 3600 + F.minute("tm") * 60 + F.second("tm")
     number = F.row_number().over(Window.partitionBy(*line, "past_hour").orderBy("tm"))
