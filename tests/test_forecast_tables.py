@@ -55,3 +55,12 @@ def test_dry_windows_cluster_items_once(forecast):
     assert "BuildRight" in item_join(windows)
     assert plan(windows).split("Join [request_id")[0].count("Exchange hashpartitioning") == 1
     assert [(w["hours"], w["th3_mean"]) for w in windows.collect()] == [(3, 4.0)]
+
+
+def test_gap_filling_needs_no_join(spark, forecast):
+    _, items = forecast
+    twice = WF.type_items(items.unionByName(items))
+    filled = reports.gap_fill_weather(twice)
+    assert "Join" not in plan(filled)
+    assert sorted((r["item_no"], r["th3_filled"], r["filled"]) for r in filled.where("request_id = 1").collect()) == \
+        [(1, 2.0, False)] * 2 + [(2, 4.0, True)] * 2 + [(3, 6.0, False)] * 2
