@@ -64,3 +64,10 @@ def test_gap_filling_needs_no_join(spark, forecast):
     assert "Join" not in plan(filled)
     assert sorted((r["item_no"], r["th3_filled"], r["filled"]) for r in filled.where("request_id = 1").collect()) == \
         [(1, 2.0, False)] * 2 + [(2, 4.0, True)] * 2 + [(3, 6.0, False)] * 2
+
+
+def test_last_items_are_found_by_number(forecast):
+    requests, items = forecast
+    last = WF.last_items(requests, items.unionByName(items))
+    assert "BuildRight" in next(line for line in plan(last).splitlines() if "LeftSemi" in line)
+    assert sorted((r["request_id"], r["th3"]) for r in last.collect()) == [(1, 6.0), (2, 6.0)]

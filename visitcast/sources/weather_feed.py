@@ -1,14 +1,13 @@
 """Forecast API calls and their items.
 
 Items arrive as text; typing uses ``try_cast`` so blanks and junk become
-NULL.  The representative reading of a call is its last item by position,
-found with ``max_by`` (a partial aggregate, so a call with many items never
-gathers in one task).
+NULL.  The representative reading of a call is its last item by position.
 """
 
 from pyspark.sql import DataFrame, functions as F
 
 from visitcast.functions import last_item, parse_tm, payload_items, to_double, to_int, whole_json
+from visitcast.operators.sizing import join_few
 from visitcast.schemas import WEATHER_COLUMNS
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
@@ -43,11 +42,17 @@ def request_outcomes(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def last_items(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """The item with the largest item_no of every successful call, typed."""
+    """The item with the largest item_no of every successful call, typed.
+
+    The numbers alone are compared first, which needs no sorting; only the last
+    items, and copies of them, are then read whole and grouped."""
     fields = [c for c in TYPED_COLUMNS if c not in ("request_id", "course_id", "item_no")]
-    last = items.groupBy("request_id").agg(
-        F.max_by(F.struct(*fields), "item_no").alias("it"))
     ok = requests.where(F.col("http_status") == 200).select("request_id", "run_date")
+    ends = items.groupBy("request_id").agg(F.max("item_no").alias("end")).withColumnRenamed("request_id", "call") \
+        .join(ok.select(F.col("request_id").alias("call")), "call", "left_semi")
+    ending = (F.col("request_id") == F.col("call")) & F.col("item_no").eqNullSafe(F.col("end"))
+    last = join_few(items, ends, ending, "left_semi", bound=ok).groupBy("request_id").agg(
+        F.max_by(F.struct(*fields), "item_no").alias("it"))
     typed = type_items(last.select("request_id", F.lit(None).cast("int").alias("course_id"),
                                    F.lit(None).cast("int").alias("item_no"), "it.*"))
     return ok.join(typed, "request_id").select("request_id", "run_date", *WEATHER_COLUMNS)
