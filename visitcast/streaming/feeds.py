@@ -205,13 +205,13 @@ def _weather_rows(layout: StreamLayout, requests: DataFrame, items: DataFrame, e
     # Request ids and item numbers are unique in the feed; copies are repeated deliveries.
     lreq = _read(spark, layout.at(REQUESTS), schemas.WEATHER_REQUESTS, "bucket", buckets) \
         .dropDuplicates(["request_id"])
-    litems = _read(spark, layout.at(ITEMS), schemas.WEATHER_ITEMS, "bucket", buckets) \
-        .dropDuplicates(["request_id", "item_no"])
+    litems = _read(spark, layout.at(ITEMS), schemas.WEATHER_ITEMS, "bucket", buckets)
     old_days = {r["run_date"] for r in _read(spark, layout.at(CALLS), _RUN_DATE, "bucket", buckets)
                 .distinct().collect()}
     _replace_partitions(WF.last_items(lreq, litems).withColumn("bucket", _bucket("request_id")),
                         layout.at(LAST), "bucket", buckets)
-    calls = WF.request_outcomes(lreq, litems).withColumn("bucket", _bucket("request_id"))
+    # Copies don't change which item is the last, only how many there are.
+    calls = WF.request_outcomes(lreq, litems.select("request_id", "item_no").distinct()).withColumn("bucket", _bucket("request_id"))
     _replace_partitions(calls, layout.at(CALLS), "bucket", buckets)
     new_days = _current(spark, layout.at(CALLS)).where(F.col("bucket").isin(buckets))
     # Run days are bounded by the calendar.
