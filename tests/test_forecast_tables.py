@@ -71,3 +71,10 @@ def test_last_items_are_found_by_number(forecast):
     last = WF.last_items(requests, items.unionByName(items))
     assert "BuildRight" in next(line for line in plan(last).splitlines() if "LeftSemi" in line)
     assert sorted((r["request_id"], r["th3"]) for r in last.collect()) == [(1, 6.0), (2, 6.0)]
+
+
+def test_revision_spread_clusters_items_once(forecast):
+    requests, items = forecast
+    spread = reports.forecast_revision_spread(requests, WF.type_items(items))
+    assert plan(spread).count("Exchange hashpartitioning") == 1
+    assert spread.count() == 0
