@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitcast import schemas
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
-from visitcast.sources.tables import rebalance
+from visitcast.sources.tables import write_by
 
 # Request-id buckets of the forecast outputs: a batch rewrites only the
 # buckets its calls fall in.
@@ -53,8 +53,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _land(df: DataFrame, path: str, epoch: int, partition: str) -> None:
-    (rebalance(df.withColumn("_epoch", F.lit(epoch)), partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch", partition).parquet(path))
+    write_by(df.withColumn("_epoch", F.lit(epoch)), path, partition, within=("_epoch",))
 
 
 def _replace_partitions(df: DataFrame, path: str, partition: str, touched: list) -> None:
@@ -64,8 +63,7 @@ def _replace_partitions(df: DataFrame, path: str, partition: str, touched: list)
     markers = df.sparkSession.createDataFrame(values, f"{partition} string").select(
         F.col(partition).cast(df.schema[partition].dataType), F.lit(True).alias("_marker"))
     df = df.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    (rebalance(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    write_by(df, path, partition)
 
 
 def _current(spark: SparkSession, path: str) -> DataFrame:
