@@ -1,10 +1,13 @@
 """Streaming loads equal their batch results whatever the micro-batch
 boundaries, and a restart from the checkpoint adds no duplicates."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
+from visitcast import schemas
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
 from visitcast.sources.tables import Sources
@@ -84,3 +87,19 @@ def test_weather_stream_matches_batch_when_replayed(spark, landing, scratch):
         F.count(F.when(F.col("outcome") == "failed", 1)).alias("failed"),
         F.sum("items").cast("long").alias("items"))
     assert rows(SF.read_feed_health(spark, layout)) == rows(want)
+
+
+def test_batch_is_read_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    call = (1, 7, dt.date(2024, 3, 1), "2024022912", dt.datetime(2024, 3, 1, 1), 200, None)
+    calls = spark.createDataFrame(spark.sparkContext.parallelize([call], 1).map(read), schemas.WEATHER_REQUESTS)
+    items = spark.createDataFrame([], schemas.WEATHER_ITEMS)
+    layout = SF.StreamLayout(scratch)
+    SF._weather_batch(layout)(SF.tagged_union({"request": calls, "item": items}), 0)
+    assert rows(SF.read_feed_health(spark, layout)) == [(dt.date(2024, 3, 1), 1, 0, 1, 0, 0)]
+    assert reads.value == 1

@@ -4,7 +4,8 @@ Both feeds are file streams.  Each micro-batch is handled in
 ``foreachBatch`` in three idempotent steps:
 
 1. land the batch's raw rows under its batch id (a replayed batch
-   overwrites its own landing, so nothing is counted twice);
+   overwrites its own landing, so nothing is counted twice), in one pass,
+   as every further use of the batch itself would read its files again;
 2. find the partitions the batch touches: requested days for visitor
    pages, request-id buckets for forecast calls;
 3. recompute the outputs of exactly those partitions from everything
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitcast import schemas
 from visitcast.sources import visitor_feed as VF
 from visitcast.sources import weather_feed as WF
-from visitcast.sources.tables import write_by
+from visitcast.sources.tables import read_stored, write_by
 
 # Request-id buckets of the forecast outputs: a batch rewrites only the
 # buckets its calls fall in.
@@ -52,10 +53,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def _land(df: DataFrame, path: str, epoch: int, partition: str) -> None:
-    write_by(df.withColumn("_epoch", F.lit(epoch)), path, partition, within=("_epoch",))
-
-
 def _replace_partitions(df: DataFrame, path: str, partition: str, touched: list) -> None:
     """Rewrite the ``touched`` partitions.  Each also gets a marker row, so
     that one without rows any more is rewritten too; ``_current`` skips them."""
@@ -67,13 +64,13 @@ def _replace_partitions(df: DataFrame, path: str, partition: str, touched: list)
 
 
 def _current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where("not _marker").drop("_marker")
+    return read_stored(spark, path).where("not _marker").drop("_marker")
 
 
 def _read(spark: SparkSession, path: str, schema, partition: str, values: list) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col(partition).isin(values)).select(*schema.fieldNames())
+    return read_stored(spark, path).where(F.col(partition).isin(values)).select(*schema.fieldNames())
 
 
 _KINDS = {"page": schemas.VISITOR_PAGES, "request": schemas.WEATHER_REQUESTS,
@@ -81,25 +78,45 @@ _KINDS = {"page": schemas.VISITOR_PAGES, "request": schemas.WEATHER_REQUESTS,
 
 
 def tagged_union(frames: dict[str, DataFrame]) -> DataFrame:
-    """Several feeds in one frame: a ``kind`` tag plus every feed's fields
-    under a ``<kind>__`` prefix, NULL where they do not apply."""
+    """Several feeds in one frame: a ``kind`` tag and a column for each feed
+    with the row's fields, NULL for the other feeds."""
     out = None
     for kind, df in frames.items():
-        cols = [F.lit(kind).alias("kind")]
-        for k, schema in _KINDS.items():
-            if k not in frames:
-                continue
-            cols += [(F.col(f.name) if k == kind else F.lit(None).cast(f.dataType))
-                     .alias(f"{k}__{f.name}") for f in schema.fields]
-        part = df.select(*cols)
+        part = df.select(F.lit(kind).alias("kind"), *[
+            (F.struct(*schema.names) if k == kind else F.lit(None).cast(schema)).alias(k)
+            for k, schema in _KINDS.items() if k in frames])
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def untag(batch: DataFrame, kind: str) -> DataFrame:
     """The rows of one feed from a tagged batch, with their own columns."""
-    return batch.where(F.col("kind") == kind).select(
-        *[F.col(f"{kind}__{f.name}").alias(f.name) for f in _KINDS[kind].fields])
+    return batch.where(F.col("kind") == kind).select(f"{kind}.*")
+
+
+LANDED = "landed"
+
+
+def _part(kind: str) -> F.Column:
+    """Where a row lands: by its requested day, or its bucket of request ids."""
+    return F.col("page.start_ymd") if kind == "page" else _bucket(f"{kind}.request_id").cast("string")
+
+
+def _land(batch: DataFrame, layout: StreamLayout, epoch: int) -> DataFrame:
+    """Store the raw rows of a tagged batch.  Returns the rows of all batches,
+    with their ``_epoch`` and ``part``."""
+    kinds = [k for k in _KINDS if k in batch.columns]
+    part = F.coalesce(*[F.when(F.col("kind") == k, _part(k)) for k in kinds])
+    write_by(batch.withColumns({"_epoch": F.lit(epoch), "part": part}), layout.at(LANDED), "part", within=("_epoch", "kind"))
+    schema = T.StructType([T.StructField(k, _KINDS[k]) for k in kinds]).add("_epoch", "long").add("kind", "string").add("part", "string")
+    return read_stored(batch.sparkSession, layout.at(LANDED), schema=schema)
+
+
+def _parts(landed: DataFrame, epoch: int, *kinds: str) -> list[str]:
+    """Parts that a batch has rows of these feeds for: requested days, which the
+    calendar bounds, or at most ``WEATHER_BUCKETS`` buckets."""
+    new = landed.where((F.col("_epoch") == epoch) & F.col("kind").isin(*kinds))
+    return [r["part"] for r in new.select("part").distinct().collect()]
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema,
@@ -114,29 +131,26 @@ def file_stream(spark: SparkSession, folder: str, table: str, schema,
 
 # Visitor pages ----------------------------------------------------------------
 
-PAGES, PARSED, TOTALS = "landed_visitor_pages", "visitor_rows", "visitor_totals"
+PARSED, TOTALS = "visitor_rows", "visitor_totals"
 _TOTALS = "baseYmd date, touDivNm string, visitors double, districts bigint"
 _BASE_DAY = T.StructType([T.StructField("baseYmd", T.DateType(), True)])
 
 
 def _visitor_batch(layout: StreamLayout):
     def handle(batch: DataFrame, epoch: int) -> None:
-        _visitor_rows(layout, untag(batch, "page"), epoch)
+        _visitor_rows(layout, _land(batch, layout, epoch), epoch)
     return handle
 
 
-def _visitor_rows(layout: StreamLayout, batch: DataFrame, epoch: int) -> set:
-    """Land a batch of pages and bring the rows of its days up to date; returns
+def _visitor_rows(layout: StreamLayout, landed: DataFrame, epoch: int) -> set:
+    """Bring the rows of the days that a batch has pages for up to date; returns
     the days whose rows may have changed."""
-    spark = batch.sparkSession
-    _land(batch, layout.at(PAGES), epoch, "start_ymd")
-    # Requested days are bounded by the calendar.
-    days = [r["start_ymd"] for r in batch.select("start_ymd").distinct().collect()]
+    spark = landed.sparkSession
+    days = _parts(landed, epoch, "page")
     if not days:
         return set()
     # A page id is unique in the feed; a page delivered twice counts once.
-    pages = _read(spark, layout.at(PAGES), schemas.VISITOR_PAGES, "start_ymd", days) \
-        .dropDuplicates(["page_id"])
+    pages = untag(landed.where(F.col("part").isin(days)), "page").dropDuplicates(["page_id"])
     before = {r["baseYmd"] for r in _read(spark, layout.at(PARSED), _BASE_DAY, "start_ymd", days)
               .distinct().collect()}
     rows = VF.newest_deliveries(VF.usable_items(pages)).select(*VF.PARSED_COLUMNS, "start_ymd")
@@ -177,7 +191,6 @@ def read_visitor_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 # Forecast calls ---------------------------------------------------------------
 
-REQUESTS, ITEMS = "landed_requests", "landed_items"
 LAST, CALLS, HEALTH = "weather_last_items", "call_outcomes", "feed_health"
 _LAST = ["request_id", "run_date"] + schemas.WEATHER_COLUMNS
 _RUN_DATE = T.StructType([T.StructField("run_date", T.DateType(), True)])
@@ -185,25 +198,18 @@ _RUN_DATE = T.StructType([T.StructField("run_date", T.DateType(), True)])
 
 def _weather_batch(layout: StreamLayout):
     def handle(batch: DataFrame, epoch: int) -> None:
-        _weather_rows(layout, untag(batch, "request"), untag(batch, "item"), epoch)
+        _weather_rows(layout, _land(batch, layout, epoch), epoch)
     return handle
 
 
-def _weather_rows(layout: StreamLayout, requests: DataFrame, items: DataFrame, epoch: int) -> None:
-    spark = requests.sparkSession
-    req = requests.withColumn("bucket", _bucket("request_id"))
-    it = items.withColumn("bucket", _bucket("request_id"))
-    _land(req, layout.at(REQUESTS), epoch, "bucket")
-    _land(it, layout.at(ITEMS), epoch, "bucket")
-    # At most WEATHER_BUCKETS values.
-    buckets = [r["bucket"] for r in req.select("bucket").union(it.select("bucket"))
-               .distinct().collect()]
-    if not buckets:
+def _weather_rows(layout: StreamLayout, landed: DataFrame, epoch: int) -> None:
+    spark = landed.sparkSession
+    parts = _parts(landed, epoch, "request", "item")
+    if not parts:
         return
+    touched, buckets = landed.where(F.col("part").isin(parts)), [int(p) for p in parts]
     # Request ids and item numbers are unique in the feed; copies are repeated deliveries.
-    lreq = _read(spark, layout.at(REQUESTS), schemas.WEATHER_REQUESTS, "bucket", buckets) \
-        .dropDuplicates(["request_id"])
-    litems = _read(spark, layout.at(ITEMS), schemas.WEATHER_ITEMS, "bucket", buckets)
+    lreq, litems = untag(touched, "request").dropDuplicates(["request_id"]), untag(touched, "item")
     old_days = {r["run_date"] for r in _read(spark, layout.at(CALLS), _RUN_DATE, "bucket", buckets)
                 .distinct().collect()}
     _replace_partitions(WF.last_items(lreq, litems).withColumn("bucket", _bucket("request_id")),
@@ -306,11 +312,12 @@ def refresh_on_arrival(spark: SparkSession, source: str, wh, max_files_per_trigg
     both = tagged_union({"page": v, "request": req, "item": items})
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        days = _visitor_rows(layout, untag(batch, "page"), epoch)
-        requests, calls = untag(batch, "request"), untag(batch, "item")
-        _weather_rows(layout, requests, calls, epoch)
+        landed = _land(batch, layout, epoch)
+        days = _visitor_rows(layout, landed, epoch)
+        _weather_rows(layout, landed, epoch)
         if late_rows or not available_now:
-            ids = requests.select("request_id").union(calls.select("request_id")).distinct()
+            new = landed.where(F.col("_epoch") == epoch)
+            ids = untag(new, "request").select("request_id").union(untag(new, "item").select("request_id")).distinct()
             WH.FactTable(wh).reopen_loaded(days | _forecast_days(layout, ids))
         if not available_now:
             WH.refresh_warehouse(wh, extra_visitors(), extra_weather())
