@@ -254,6 +254,27 @@ def test_named_licences_match_brute_force(spark, empty):
         assert set(got[i].named) <= set(got[i].licences)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_share_calls_of_the_tokenizer(name):
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_file(tokenizer(name))
+    sizes = []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return own.encode_batch_fast(texts, **options)
+
+    # Invented words, some of them with digits, signs or other letters.
+    text = "start " + " ".join(f"w{i:x}a{i % 7}q" for i in range(3000)) + " 1.5 a.b it's é. été x9 end."
+    with open(tokenizer(name), encoding="utf-8") as f:
+        words = tokens._Words(f.read())
+    words.tokenizer = Counted()
+    ids, _ = words.encode(pa.array([text]), 2, True)
+    assert ids.tolist() == [*own.encode(text, add_special_tokens=False).ids, 2]
+    assert sum(sizes) < 100
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_tokenizers_own(name):
     from tokenizers import Tokenizer

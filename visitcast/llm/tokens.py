@@ -8,7 +8,9 @@ once by the tokenizer, and its ids are copied to wherever the word stands.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ _ASCII = np.arange(256)
 _BLANK = (_ASCII == 32) | ((_ASCII >= 9) & (_ASCII <= 13))
 _LETTER = ((_ASCII | 32) >= 97) & ((_ASCII | 32) <= 122)
 _MARK = np.isin(_ASCII, list(b'.,;:!?|)("#$%&*'))
+#: A lone space and then letters and digits, ending in a Latin letter.
+_PLAIN = re.compile(r" [A-Za-z0-9]*[A-Za-z]")
+#: Plain words that are encoded as one text.
+JOINED_WORDS = 256
 #: First bytes of characters that may be white space outside ASCII.
 _MAYBE_BLANK = np.isin(_ASCII, [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -59,17 +65,35 @@ class _Words:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        self.stop = self.ids_of(["."])[0]
         self.forget()
 
     def forget(self) -> None:
         self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.array([len(x) for x in found], np.int64)
-        begin = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words and how many each has.  A call of the tokenizer
+        costs more than a word, so many words go into one text, with a full
+        stop after each: texts can be cut on both sides of it."""
+        texts = [".".join(words[i:i + JOINED_WORDS]) + "." for i in range(0, len(words), JOINED_WORDS)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(x, np.uint32) for x in self.ids_of(texts)]])
+        stop = ids == self.stop[0]
+        return ids[~stop], np.diff(np.flatnonzero(stop), prepend=-1) - 1
+
+    def learn(self, hashes: np.ndarray, words: list[str], by_words: bool) -> None:
+        plain = np.array([by_words and len(self.stop) == 1 and _PLAIN.fullmatch(w) is not None for w in words], bool)
+        joined, joined_size = self.encode_plain([w for w, p in zip(words, plain) if p])
+        others = self.ids_of([w for w, p in zip(words, plain) if not p])
+        size = np.zeros(len(words), np.int64)
+        size[plain], size[~plain] = joined_size, [len(x) for x in others]
+        begin = np.zeros(len(words), np.int64)
+        for own, before in ((plain, len(self.ids)), (~plain, len(self.ids) + len(joined))):
+            begin[own] = before + np.cumsum(size[own]) - size[own]
+        self.ids = np.concatenate([self.ids, joined, np.fromiter(chain.from_iterable(others), np.uint32)])
         place = np.searchsorted(self.known, hashes)
         self.known, self.begin, self.size = (np.insert(old, place, new) for old, new in (
             (self.known, hashes), (self.begin, begin), (self.size, size)))
@@ -85,7 +109,7 @@ class _Words:
             self.forget()
         new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
         ends, data = np.append(starts, len(raw)), raw.tobytes()
-        self.learn(hashes[new], [data[ends[i]:ends[i + 1]].decode() for i in one[new]])
+        self.learn(hashes[new], [data[ends[i]:ends[i + 1]].decode() for i in one[new]], by_words)
         entry = np.searchsorted(self.known, hashes)[every]
         size = self.size[entry]
         owner = np.searchsorted(at, starts, "right") - 1
